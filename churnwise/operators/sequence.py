@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.storage import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 1000
 
 
@@ -75,3 +77,66 @@ def running_totals(
         *df.columns,
         *[(F.col(f"_local_{v}") + F.col(f"_offset_{v}")).alias(f"before_{v}") for v in values],
     )
+
+
+def consecutive_pairs(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Each pair of consecutive rows within ``key``, ordered by ``order``.
+
+    Returns ``key``, ``prev_<v>`` and ``<v>`` for every value column. ``order``
+    must be unique within a key.
+
+    A window partitioned by ``key`` alone would give one task all rows of a
+    hot key. Instead rows are range-partitioned on (key, *order): the range
+    bounds come from a sample of the composite key, so a hot key is split over
+    several partitions by its ordering columns. Pairs inside a partition come
+    from a window over (key, partition); pairs that straddle a boundary come
+    from the first and last row of each (key, partition), at most one pair
+    per partition a key spans.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [key, *order, *values]
+    # An explicit partition count keeps the range partitions as they are
+    # (adaptive execution does not coalesce them), so the partition id is a
+    # bucket that is monotone in the ordering. Range bounds come from a
+    # sample, so the tagged rows are checkpointed once: both branches below
+    # then read the same tags, and a lost executor re-reads them instead of
+    # re-sampling.
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.select(*cols)
+        .repartitionByRange(n, key, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+    inside = Window.partitionBy(key, "_part").orderBy(*order)
+    within = ranged.select(
+        key,
+        *[F.lag(v).over(inside).alias(f"prev_{v}") for v in values],
+        *values,
+        F.row_number().over(inside).alias("_pos"),
+    ).where(F.col("_pos") > 1).drop("_pos")
+
+    edges = ranged.groupBy(key, "_part").agg(
+        F.min(F.struct(*order, *values)).alias("_first"),
+        F.max(F.struct(*order, *values)).alias("_last"),
+    )
+    across_parts = Window.partitionBy(key).orderBy("_part")
+    stitched = edges.select(
+        key,
+        F.lag("_last").over(across_parts).alias("_prev_last"),
+        F.col("_first"),
+    ).where(F.col("_prev_last").isNotNull())
+    across = stitched.select(
+        key,
+        *[F.col(f"_prev_last.{v}").alias(f"prev_{v}") for v in values],
+        *[F.col(f"_first.{v}").alias(v) for v in values],
+    )
+    return within.unionByName(across)
