@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators import metrics as m
-from churnwise.operators.prepare import VECTOR
+from churnwise.operators.features import engineer_features
+from churnwise.operators.prepare import VECTOR, model_inputs
+from churnwise.schema import NUMERIC_INPUTS
 from churnwise.storage import ensure_checkpoint_dir
 
 LABEL = "label"
@@ -109,3 +111,24 @@ def metrics_long(comparison: DataFrame, metrics: Sequence[str] = ("auc", "accura
 
 def fitted_models(train: DataFrame, learners: Mapping[str, Callable]) -> dict:
     return {name: fit(make(), train) for name, make in learners.items()}
+
+
+def score_requests(model, requests: DataFrame) -> DataFrame:
+    """One row per request: request_id, customer_id, churn_probability, prediction.
+
+    A request is scored from its own columns only. A request with a missing
+    numeric input gets nulls; unseen category values get the last index.
+    """
+    featured = model_inputs(requests)
+    scored = model.transform(featured)
+    probability = vector_to_array(F.col("probability")).getItem(1)
+    complete = scored.select("request_id", "customer_id", probability.alias("churn_probability"),
+                             (probability > 0.5).cast("int").alias("prediction"))
+    all_featured = engineer_features(requests)
+    missing = F.lit(False)
+    for c in NUMERIC_INPUTS:
+        missing = missing | F.col(c).isNull()
+    incomplete = all_featured.where(missing).select(
+        "request_id", "customer_id", F.lit(None).cast("double").alias("churn_probability"),
+        F.lit(None).cast("int").alias("prediction"))
+    return complete.unionByName(incomplete)

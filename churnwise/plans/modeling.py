@@ -37,10 +37,9 @@ from churnwise.operators.prepare import (
     model_inputs,
     split_sides,
 )
-from churnwise.operators.features import engineer_features
 from churnwise.operators.profiles import with_normalized_category
 from churnwise.plans.common import current
-from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES, NUMERIC_INPUTS
+from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES
 from churnwise.sources.tables import read_score_requests
 from churnwise.storage import run_dir
 
@@ -258,31 +257,10 @@ def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str, max_it
     return path
 
 
-def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """One row per request: request_id, customer_id, churn_probability, prediction.
-
-    A request is scored from its own columns only. A request with a missing
-    numeric input gets nulls; unseen category values get the last index.
-    """
-    featured = model_inputs(requests)
-    scored = model.transform(featured)
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    complete = scored.select("request_id", "customer_id", probability.alias("churn_probability"),
-                             (probability > 0.5).cast("int").alias("prediction"))
-    all_featured = engineer_features(requests)
-    missing = F.lit(False)
-    for c in NUMERIC_INPUTS:
-        missing = missing | F.col(c).isNull()
-    incomplete = all_featured.where(missing).select(
-        "request_id", "customer_id", F.lit(None).cast("double").alias("churn_probability"),
-        F.lit(None).cast("int").alias("prediction"))
-    return complete.unionByName(incomplete)
-
-
 def batch_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on labeled current customers, score every request, write the scores."""
     out = out_dir or run_dir(spark, "batch_churn_scoring")
     model = PipelineModel.load(train_scoring_model(spark, data_dir, out))
-    scores = score_requests(model, read_score_requests(spark, data_dir))
+    scores = mdl.score_requests(model, read_score_requests(spark, data_dir))
     scores.write.mode("overwrite").parquet(os.path.join(out, "scores"))
     return spark.read.parquet(os.path.join(out, "scores"))

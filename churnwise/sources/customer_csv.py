@@ -41,17 +41,20 @@ STATUS_VALID = "valid"
 STATUS_REJECTED = "rejected"
 
 
-def ignored_files(lines: DataFrame) -> DataFrame:
+def ignored_files(lines: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:
     """file_name of every retried file whose original is present too.
 
-    Works on the distinct file names only (one row per file, not per line).
+    The original may be among ``lines`` or among the names in
+    ``landed_before`` (files that landed earlier). Works on the distinct file
+    names only (one row per file, not per line).
     """
     files = lines.select("file_name").distinct()
     retries = files.where(F.col("file_name").endswith(RETRY_SUFFIX)).select(
         "file_name",
         F.concat(F.expr(f"left(file_name, length(file_name) - {len(RETRY_SUFFIX)})"), F.lit(".csv")).alias("_base"),
     )
-    originals = files.select(F.col("file_name").alias("_base"))
+    known = files if landed_before is None else files.unionByName(landed_before.select("file_name"))
+    originals = known.select(F.col("file_name").alias("_base"))
     return retries.join(originals, "_base", "left_semi").select("file_name")
 
 
@@ -76,14 +79,14 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:
     """Every landed line with its status, rejection reason and typed columns.
 
     Columns: file_name, line_no, line, status (ignored, skipped, valid,
     rejected), reason (rejected lines only) and the 17 customer columns
     (valid lines only).
     """
-    ignored = ignored_files(lines).withColumn("_ignored", F.lit(True))
+    ignored = ignored_files(lines, landed_before).withColumn("_ignored", F.lit(True))
     tagged = lines.join(ignored, "file_name", "left")
     text = clean_line(F.col("line"))
     staged = tagged.select(

@@ -47,3 +47,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its file system (local, HDFS or object store)."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
