@@ -8,7 +8,8 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.plans.common import current
+from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current
+from churnwise.schema import CUSTOMER_COLUMNS, SNAPSHOT_COLUMNS
 from churnwise.sources import customer_csv as csv
 from churnwise.sources.current_table import CurrentCustomerTable
 from churnwise.sources.tables import read_csv_lines, read_customer_records
@@ -52,3 +53,11 @@ def current_customer_table(spark: SparkSession, data_dir: str, table_dir: str |
     table = CurrentCustomerTable(spark, table_dir or run_dir(spark, "current_customer_table"))
     table.merge(read_customer_records(spark, data_dir))
     return table.read()
+
+
+CURRENT_CUSTOMER_TABLE_SQL = f"""
+SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM customer_records
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, record_id DESC) = 1
+"""
+
+EXPORT_CUSTOMER_CSV_SQL = CURRENT_CUSTOMERS_SQL + f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM current_customers\n"

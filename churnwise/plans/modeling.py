@@ -38,7 +38,7 @@ from churnwise.operators.prepare import (
     split_sides,
 )
 from churnwise.operators.profiles import with_normalized_category
-from churnwise.plans.common import current
+from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current
 from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES
 from churnwise.sources.tables import read_score_requests
 from churnwise.storage import run_dir
@@ -55,12 +55,41 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return split_sides(labeled.select("customer_id"), seed=seed)
 
 
+TRAIN_TEST_SPLIT_SQL = CURRENT_CUSTOMERS_SQL + """
+SELECT customer_id,
+       CASE WHEN (CAST(concat('0x', substr(md5('42:split:' || customer_id), 1, 8)) AS BIGINT) + 0.5)
+                 / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM labeled_customers
+"""
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ranked codes of category, gender, device and payment method."""
     customers = with_normalized_category(current(spark, data_dir))
     return category_index_table(customers, CATEGORICAL_INPUTS)
 
 
+_NORMALIZED_CATEGORY_SQL = "lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))"
+
+INDEX_CATEGORIES_SQL = CURRENT_CUSTOMERS_SQL + ", long AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS input_column, {_NORMALIZED_CATEGORY_SQL if c == 'category' else c} AS value "
+    f"FROM current_customers"
+    for c in CATEGORICAL_INPUTS
+) + """
+), counts AS (
+    SELECT input_column, value, count(*) AS frequency FROM long GROUP BY input_column, value
+)
+SELECT input_column, value, frequency::BIGINT AS frequency,
+       (row_number() OVER (PARTITION BY input_column ORDER BY frequency DESC, value) - 1)::DOUBLE AS index
+FROM counts WHERE value IS NOT NULL
+UNION ALL
+SELECT input_column, NULL AS value,
+       coalesce(sum(frequency) FILTER (WHERE value IS NULL), 0)::BIGINT AS frequency,
+       count(value)::DOUBLE AS index
+FROM counts GROUP BY input_column
+"""
+
+
 def _vectors(prepared: DataFrame, vector: str, keep=("customer_id",)) -> DataFrame:
     return prepared.select(*keep, vector_to_array(F.col(vector)).alias("features"))
 

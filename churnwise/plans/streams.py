@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.plans.modeling import train_scoring_model
-from churnwise.schema import RECORD_SCHEMA
+from churnwise.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.storage import run_dir
 from churnwise.streaming import jobs
 from churnwise.streaming.sources import csv_line_stream, record_stream, request_stream
@@ -85,3 +85,28 @@ def streaming_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | N
     await_completion(jobs.churn_scoring(request_stream(spark, data_dir), model, out, checkpoint))
     return spark.read.schema(
         "request_id BIGINT, customer_id STRING, churn_probability DOUBLE, prediction INT").parquet(out)
+
+
+STREAMING_DEDUP_RECORDS_SQL = "SELECT DISTINCT * FROM customer_records\n"
+
+STREAMING_LATEST_SNAPSHOT_SQL = f"""
+SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM customer_records
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, record_id DESC) = 1
+"""
+
+STREAMING_CHURN_BY_CATEGORY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM customer_records)
+SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category, count(*)::BIGINT AS records,
+       count(churned)::BIGINT AS labeled, (count(*) FILTER (WHERE churned = 1))::BIGINT AS churned,
+       (count(*) FILTER (WHERE churned = 1))::DOUBLE / nullif(count(churned), 0) AS churn_rate
+FROM u GROUP BY 1
+"""
+
+STREAMING_ARRIVALS_PER_HOUR_SQL = """
+WITH u AS (SELECT DISTINCT record_id, updated_at, ingested_at FROM customer_records)
+SELECT date_trunc('hour', updated_at AT TIME ZONE 'UTC') AS window_start,
+       (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(updated_at) <= 24 * 3600000000))::BIGINT AS records,
+       (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(updated_at) > 24 * 3600000000))::BIGINT
+           AS late_records
+FROM u GROUP BY 1
+"""
