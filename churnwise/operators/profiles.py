@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,15 +217,16 @@ def flag_profile(df: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFram
 def churn_lift(df: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: churn profile, the overall rate and their ratio (lift).
 
-    The overall row comes out of the same grouping-sets aggregation; it is
-    attached to each segment row by a window over the aggregated rows (one per
-    segment), so no join and no second scan is needed.
+    Segment rows and the overall row come out of one grouping-sets
+    aggregation, so the input is read once. The aggregated result (one row
+    per segment) is kept in memory, the overall rate is read from it as a
+    number, and the segment rows get it as a literal: no join, no window.
     """
     agg = df.groupingSets([[by], []], by).agg(*churn_count_columns(), F.grouping_id(by).alias("_gid"))
-    agg = agg.withColumn("churn_rate", rate("churned", "labeled"))
-    everything = Window.partitionBy()
-    overall = F.max(F.when(F.col("_gid") == 1, F.col("churn_rate"))).over(everything)
-    with_overall = agg.withColumn("overall_rate", overall).where(F.col("_gid") == 0)
-    lift = F.when(F.col("overall_rate") != 0, F.try_divide(F.col("churn_rate"), F.col("overall_rate")))
-    return with_overall.select(by, "customers", "labeled", "churned", "churn_rate", "overall_rate",
-                               lift.alias("lift"))
+    agg = agg.withColumn("churn_rate", rate("churned", "labeled")).persist(StorageLevel.MEMORY_AND_DISK)
+    overall_row = agg.where(F.col("_gid") == 1).select("churn_rate").first()
+    overall = F.lit(overall_row["churn_rate"] if overall_row else None).cast("double")
+    lift = F.when(overall != 0, F.try_divide(F.col("churn_rate"), overall))
+    return agg.where(F.col("_gid") == 0).select(
+        by, "customers", "labeled", "churned", "churn_rate", overall.alias("overall_rate"), lift.alias("lift")
+    )

@@ -17,6 +17,7 @@ ties going to the larger ``record_id``. We compute it with one aggregation,
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,18 @@ def current_snapshots(records: DataFrame) -> DataFrame:
     return latest.select(*SNAPSHOT_COLUMNS)
 
 
-def current_customers(records: DataFrame) -> DataFrame:
-    """Current customers with their 17 customer columns."""
-    return current_snapshots(records).select(*CUSTOMER_COLUMNS)
+def current_customers(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current customers: customer_id plus ``columns`` (default: all 17 customer columns).
+
+    Only the named columns travel through the aggregation, so the Parquet scan
+    and the shuffle carry just what the caller needs (the optimizer cannot
+    prune fields inside an aggregated struct by itself).
+    """
+    if columns is None:
+        return current_snapshots(records).select(*CUSTOMER_COLUMNS)
+    wanted = [c for c in CUSTOMER_COLUMNS if c != "customer_id" and c in set(columns)]
+    latest = latest_per_key(records.select("customer_id", *_ORDER, *wanted), columns=wanted)
+    return latest.select("customer_id", *wanted)
 
 
 def customers_as_of(records: DataFrame, as_of: dt.datetime | str | Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.features import engagement_score, normalize_text
 from churnwise.operators import approx
 from churnwise.operators.profiles import with_normalized_category
-from churnwise.plans.common import current, labeled, records
+from churnwise.plans.common import ENGAGEMENT_INPUTS, current, labeled, records
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +20,14 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of purchase amount per category."""
-    customers = with_normalized_category(current(spark, data_dir))
+    customers = with_normalized_category(current(spark, data_dir, ["category", "purchase_amount"]))
     return approx.approx_quantiles(customers, ["category"], "purchase_amount", [0.5, 0.9, 0.99],
                                    ["p50", "p90", "p99"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate AUC of low engagement (negated engagement score) as a churn signal."""
-    scored = labeled(spark, data_dir).select("churned", (-engagement_score()).alias("score"))
+    scored = labeled(spark, data_dir, ENGAGEMENT_INPUTS).select("churned", (-engagement_score()).alias("score"))
     return approx.binned_roc_auc(scored.where(F.col("score").isNotNull()), "churned", "score")
 
 

@@ -8,6 +8,8 @@ independent engine and compares.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators.snapshots import current_customers, current_snapshots
@@ -47,9 +49,10 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customer_records(spark, data_dir)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customers (17 columns) from the raw records in ``data_dir``."""
-    return current_customers(read_customer_records(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current customers from the raw records in ``data_dir``: customer_id and
+    ``columns`` (default all 17 customer columns)."""
+    return current_customers(read_customer_records(spark, data_dir), columns)
 
 
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,12 @@ def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_snapshots(read_customer_records(spark, data_dir))
 
 
-def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current customers whose churn outcome is known."""
-    return current(spark, data_dir).where("churned IS NOT NULL")
+    columns = None if columns is None else [*columns, "churned"]
+    return current(spark, data_dir, columns).where("churned IS NOT NULL")
+
+
+# Inputs of the churn-risk rule and of the engagement score.
+RISK_INPUTS = ["days_since_last_purchase", "rating", "returns", "total_past_purchases"]
+ENGAGEMENT_INPUTS = ["total_past_purchases", "rating", "days_since_last_purchase", "review_length", "returns"]

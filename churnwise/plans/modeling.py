@@ -51,7 +51,7 @@ _RUN_CONF = "churnwise.model_run."
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """customer_id and side ('train' about 80 %, 'test') of every labeled current customer."""
-    labeled = current(spark, data_dir).where(F.col("churned").isNotNull())
+    labeled = current(spark, data_dir, ["churned"]).where(F.col("churned").isNotNull())
     return split_sides(labeled.select("customer_id"), seed=seed)
 
 
@@ -65,7 +65,7 @@ FROM labeled_customers
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ranked codes of category, gender, device and payment method."""
-    customers = with_normalized_category(current(spark, data_dir))
+    customers = with_normalized_category(current(spark, data_dir, CATEGORICAL_INPUTS))
     return category_index_table(customers, CATEGORICAL_INPUTS)
 
 
@@ -252,6 +252,23 @@ def model_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.metrics_long(churn_model_comparison(spark, data_dir))
 
 
+def model_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows, AUC, accuracy and weighted F1 of each trained model within each category.
+
+    Joins the training run's scored test customers with their (normalised)
+    category; one aggregation pass computes all metrics per (model, category).
+    """
+    scored = score_customers(spark, data_dir)
+    categories = with_normalized_category(current(spark, data_dir, ["category"]))
+    by_category = scored.join(categories, "customer_id", "left")
+    keys = ["model", "category"]
+    aucs = m.roc_auc(by_category, "churned", "probability", by=keys)
+    cls = m.classification_metrics(by_category, "churned", "prediction", by=keys)
+    on = (cls["model"] == aucs["model"]) & cls["category"].eqNullSafe(aucs["category"])
+    joined = cls.join(aucs, on, "left")
+    return joined.select(cls["model"], cls["category"], "rows", "auc", "accuracy", "weighted_f1")
+
+
 def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out tp, fp, tn, fn per model."""
     return m.confusion_counts(score_customers(spark, data_dir), "churned", "prediction", by=["model"])

@@ -124,7 +124,7 @@ DRIFT_INPUTS = ["category", "gender", "device", "payment_method", "is_member", "
 def score_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability of categorical inputs: current customers against requests."""
     inputs = {c: (normalize_text(c) if c == "category" else F.col(c)) for c in DRIFT_INPUTS}
-    expected = current_customers(records(spark, data_dir))
+    expected = current_customers(records(spark, data_dir), DRIFT_INPUTS)
     actual = read_score_requests(spark, data_dir)
     return q.population_stability(expected, actual, inputs)
 

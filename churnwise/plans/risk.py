@@ -16,7 +16,14 @@ from churnwise.functions.rules import churn_risk as risk_col
 from churnwise.functions.rules import draw_label as draw_col
 from churnwise.operators import metrics as m
 from churnwise.operators.profiles import churn_count_columns, rate, with_normalized_category
-from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, RISK_SQL, current, labeled
+from churnwise.plans.common import (
+    CURRENT_CUSTOMERS_SQL,
+    ENGAGEMENT_INPUTS,
+    RISK_INPUTS,
+    RISK_SQL,
+    current,
+    labeled,
+)
 
 PREDICTION_THRESHOLD = 0.5
 
@@ -28,7 +35,7 @@ def _scored(df: DataFrame) -> DataFrame:
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_id and rule-based churn_risk of every current customer."""
-    return current(spark, data_dir).select("customer_id", risk_col().alias("churn_risk"))
+    return current(spark, data_dir, RISK_INPUTS).select("customer_id", risk_col().alias("churn_risk"))
 
 
 CHURN_RISK_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -38,7 +45,7 @@ SELECT customer_id, {RISK_SQL} AS churn_risk FROM current_customers
 
 def draw_label(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 0/1 stand-in label per current customer, 1 with probability churn_risk."""
-    risk = current(spark, data_dir).select("customer_id", risk_col().alias("churn_risk"))
+    risk = current(spark, data_dir, RISK_INPUTS).select("customer_id", risk_col().alias("churn_risk"))
     return risk.withColumn("churned", draw_col("churn_risk", "customer_id", seed=seed))
 
 
@@ -53,7 +60,7 @@ FROM risk
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """positives, negatives and the exact AUC of the rule's risk against the label."""
-    return m.roc_auc(_scored(labeled(spark, data_dir)), "churned", "churn_risk")
+    return m.roc_auc(_scored(labeled(spark, data_dir, RISK_INPUTS)), "churned", "churn_risk")
 
 
 def _auc_sql(score_sql: str, source: str, by: list[str] = ()) -> str:
@@ -113,7 +120,7 @@ confusion AS (
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """rows and the share of labeled current customers the rule predicts right."""
-    return m.classification_metrics(_scored(labeled(spark, data_dir)), "churned", "prediction").select(
+    return m.classification_metrics(_scored(labeled(spark, data_dir, RISK_INPUTS)), "churned", "prediction").select(
         "rows", "accuracy"
     )
 
@@ -123,7 +130,7 @@ ACCURACY_SQL = CURRENT_CUSTOMERS_SQL + _confusion_sql() + "SELECT rows, accuracy
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """rows and the support-weighted F1 over both classes of the rule's prediction."""
-    return m.classification_metrics(_scored(labeled(spark, data_dir)), "churned", "prediction").select(
+    return m.classification_metrics(_scored(labeled(spark, data_dir, RISK_INPUTS)), "churned", "prediction").select(
         "rows", "weighted_f1"
     )
 
@@ -133,7 +140,7 @@ WEIGHTED_F1_SQL = CURRENT_CUSTOMERS_SQL + _confusion_sql() + "SELECT rows, weigh
 
 def rule_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """tp, fp, tn, fn of the rule's prediction against the known label."""
-    return m.confusion_counts(_scored(labeled(spark, data_dir)), "churned", "prediction")
+    return m.confusion_counts(_scored(labeled(spark, data_dir, RISK_INPUTS)), "churned", "prediction")
 
 
 RULE_CONFUSION_MATRIX_SQL = CURRENT_CUSTOMERS_SQL + _confusion_sql() + (
@@ -143,7 +150,7 @@ RULE_CONFUSION_MATRIX_SQL = CURRENT_CUSTOMERS_SQL + _confusion_sql() + (
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positive rates at every distinct risk threshold."""
-    return m.roc_points(_scored(labeled(spark, data_dir)), "churned", "churn_risk")
+    return m.roc_points(_scored(labeled(spark, data_dir, RISK_INPUTS)), "churned", "churn_risk")
 
 
 ROC_CURVE_POINTS_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -158,7 +165,7 @@ FROM (SELECT DISTINCT score FROM scored) t, totals
 
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn at each value of the risk score, over all current customers."""
-    scored = current(spark, data_dir).withColumn("churn_risk", risk_col())
+    scored = current(spark, data_dir, [*RISK_INPUTS, "churned"]).withColumn("churn_risk", risk_col())
     counts = scored.groupBy("churn_risk").agg(*churn_count_columns())
     return counts.withColumn("churn_rate", rate("churned", "labeled"))
 
@@ -173,7 +180,7 @@ FROM current_customers GROUP BY 1
 
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy and weighted F1 of the rule within each normalised category."""
-    scored = _scored(with_normalized_category(labeled(spark, data_dir)))
+    scored = _scored(with_normalized_category(labeled(spark, data_dir, [*RISK_INPUTS, "category"])))
     aucs = m.roc_auc(scored, "churned", "churn_risk", by=["category"])
     cls = m.classification_metrics(scored, "churned", "prediction", by=["category"])
     joined = cls.join(aucs, cls["category"].eqNullSafe(aucs["category"]), "left")
@@ -210,7 +217,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
     Planned as a top-k: each task keeps its best ``k`` rows, then one merge.
     """
-    scored = current(spark, data_dir).select(
+    scored = current(spark, data_dir, sorted({*RISK_INPUTS, *ENGAGEMENT_INPUTS})).select(
         "customer_id", risk_col().alias("churn_risk"), fx.engagement_score().alias("engagement_score")
     )
     order = [F.col("churn_risk").desc(), F.col("engagement_score").asc_nulls_last(), F.col("customer_id").asc()]

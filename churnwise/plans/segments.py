@@ -27,6 +27,9 @@ def _counts_sql(label: str = "churned") -> str:
             f"(count(*) FILTER (WHERE {label} = 1))::DOUBLE / nullif(count({label}), 0) AS churn_rate")
 
 
+_CATEGORY_PROFILE = ["category", "churned", "rating", "purchase_amount"]
+
+
 def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers whose known outcome is churned, all 17 columns."""
     return profiles.filter_label(current(spark, data_dir))
@@ -39,7 +42,7 @@ SELECT {', '.join(CUSTOMER_COLUMNS)} FROM current_customers WHERE churned = 1
 
 def select_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_id and the six descriptive measures of every current customer."""
-    return profiles.select_measures(current(spark, data_dir), MEASURE_COLUMNS)
+    return profiles.select_measures(current(spark, data_dir, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 SELECT_MEASURES_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -49,7 +52,7 @@ SELECT customer_id, {', '.join(MEASURE_COLUMNS)} FROM current_customers
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, sample stddev, min and max of the six measures."""
-    return profiles.describe_numeric(current(spark, data_dir), MEASURE_COLUMNS)
+    return profiles.describe_numeric(current(spark, data_dir, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 DESCRIBE_MEASURES_SQL = CURRENT_CUSTOMERS_SQL + "\nUNION ALL\n".join(
@@ -62,7 +65,7 @@ DESCRIBE_MEASURES_SQL = CURRENT_CUSTOMERS_SQL + "\nUNION ALL\n".join(
 
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers per churn label value, null included."""
-    return profiles.label_distribution(current(spark, data_dir))
+    return profiles.label_distribution(current(spark, data_dir, ["churned"]))
 
 
 CHURN_DISTRIBUTION_SQL = CURRENT_CUSTOMERS_SQL + """
@@ -72,7 +75,7 @@ SELECT churned, count(*)::BIGINT AS count FROM current_customers GROUP BY churne
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall churn rate of current customers with a known outcome."""
-    return profiles.churn_rate_summary(current(spark, data_dir))
+    return profiles.churn_rate_summary(current(spark, data_dir, ["churned"]))
 
 
 CHURN_RATE_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -82,7 +85,7 @@ SELECT {_counts_sql()} FROM current_customers
 
 def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised category: customers, rounded churn rate, rating and purchase."""
-    return profiles.churn_by_category(current(spark, data_dir))
+    return profiles.churn_by_category(current(spark, data_dir, _CATEGORY_PROFILE))
 
 
 CHURN_BY_CATEGORY_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -96,7 +99,7 @@ FROM current_customers GROUP BY 1
 
 def top_churn_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the highest rounded churn rate, ties by name."""
-    by_category = profiles.churn_by_category(current(spark, data_dir))
+    by_category = profiles.churn_by_category(current(spark, data_dir, _CATEGORY_PROFILE))
     ranked = profiles.top_segments(by_category, "churn_rate", "category", k=10)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
@@ -112,7 +115,7 @@ LIMIT 10
 
 
 def churn_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.churn_by_device(current(spark, data_dir))
+    return profiles.churn_by_device(current(spark, data_dir, ["device", "churned"]))
 
 
 CHURN_BY_DEVICE_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -122,7 +125,7 @@ FROM current_customers GROUP BY device
 
 
 def churn_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.churn_by_membership(current(spark, data_dir))
+    return profiles.churn_by_membership(current(spark, data_dir, ["is_member", "churned", "purchase_amount"]))
 
 
 CHURN_BY_MEMBERSHIP_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -133,7 +136,8 @@ FROM current_customers GROUP BY is_member
 
 
 def churned_vs_retained(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.churned_vs_retained(current(spark, data_dir))
+    return profiles.churned_vs_retained(
+        current(spark, data_dir, ["churned", "age", "days_since_last_purchase", "returns"]))
 
 
 CHURNED_VS_RETAINED_SQL = CURRENT_CUSTOMERS_SQL + f"""
@@ -153,7 +157,8 @@ def churn_segment_report(spark: SparkSession, data_dir: str, out_dir: str | None
     The report is written as Parquet (to ``out_dir`` or a fresh folder under the
     session's shared folder) and the written table is returned.
     """
-    customers = profiles.with_normalized_category(current(spark, data_dir))
+    customers = profiles.with_normalized_category(
+        current(spark, data_dir, [*SEGMENT_DIMENSIONS, "churned", "rating", "purchase_amount"]))
     report = profiles.segment_report(customers, SEGMENT_DIMENSIONS)
     target = out_dir or os.path.join(run_dir(spark, "churn_segment_report"), "report")
     report.coalesce(1).write.mode("overwrite").parquet(target)
@@ -180,46 +185,46 @@ GROUP BY GROUPING SETS ((), (category), (device), (is_member))
 """
 
 
-def _profile(spark: SparkSession, data_dir: str, *by) -> DataFrame:
-    return profiles.churn_profile(current(spark, data_dir), list(by))
+def _profile(spark: SparkSession, data_dir: str, source: list[str], *by) -> DataFrame:
+    return profiles.churn_profile(current(spark, data_dir, [*source, "churned"]), list(by))
 
 
 def churn_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "payment_method")
+    return _profile(spark, data_dir, ["payment_method"], "payment_method")
 
 
 def churn_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "rating")
+    return _profile(spark, data_dir, ["rating"], "rating")
 
 
 def member_discount_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "is_member", "discount_used")
+    return _profile(spark, data_dir, ["is_member", "discount_used"], "is_member", "discount_used")
 
 
 def churn_by_category_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = profiles.with_normalized_category(current(spark, data_dir))
+    customers = profiles.with_normalized_category(current(spark, data_dir, ["category", "device", "churned"]))
     return profiles.churn_profile(customers, ["category", "device"])
 
 
 def churn_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-year age bands; out-of-range ages keep their band."""
     band = (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")
-    return _profile(spark, data_dir, band)
+    return _profile(spark, data_dir, ["age"], band)
 
 
 def churn_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.trunc("purchase_date", "month").alias("purchase_month")
-    return _profile(spark, data_dir, month)
+    return _profile(spark, data_dir, ["purchase_date"], month)
 
 
 def churn_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, fx.purchase_day().alias("purchase_day"))
+    return _profile(spark, data_dir, ["purchase_date"], fx.purchase_day().alias("purchase_day"))
 
 
 def inactivity_churn_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn against days since the last purchase, in 30-day steps."""
     step = (F.floor(F.col("days_since_last_purchase") / 30) * 30).cast("int").alias("days_from")
-    return _profile(spark, data_dir, step)
+    return _profile(spark, data_dir, ["days_since_last_purchase"], step)
 
 
 def _profile_sql(key_exprs: dict[str, str], source: str = "current_customers") -> str:
@@ -240,7 +245,8 @@ INACTIVITY_CHURN_CURVE_SQL = _profile_sql({"days_from": "(30 * floor(days_since_
 
 def churn_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn on each side of the five behavioural flags."""
-    return profiles.flag_profile(current(spark, data_dir))
+    flag_inputs = ["purchase_amount", "days_since_last_purchase", "rating", "total_past_purchases", "returns"]
+    return profiles.flag_profile(current(spark, data_dir, [*flag_inputs, "churned"]))
 
 
 _FLAG_SQL = {
@@ -260,7 +266,7 @@ CHURN_FLAG_PROFILE_SQL = CURRENT_CUSTOMERS_SQL + "\nUNION ALL\n".join(
 
 def segment_churn_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's churn rate relative to the overall rate."""
-    customers = profiles.with_normalized_category(current(spark, data_dir))
+    customers = profiles.with_normalized_category(current(spark, data_dir, ["category", "churned"]))
     return profiles.churn_lift(customers, "category")
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators.models import score_requests
 from churnwise.plans import modeling as md
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL
 from churnwise.plans.features import FEATURES_SQL
@@ -148,7 +149,7 @@ def test_request_scoring(spark, sf001, tmp_path):
     path = md.train_scoring_model(spark, sf001, str(tmp_path))
     model = PipelineModel.load(path)
     requests = read_score_requests(spark, sf001)
-    scores = md.score_requests(model, requests)
+    scores = score_requests(model, requests)
     assert scores.count() == requests.count()
     assert scores.select("request_id").distinct().count() == requests.count()
     assert scores.where("churn_probability < 0 OR churn_probability > 1").count() == 0
@@ -159,4 +160,16 @@ def test_request_scoring(spark, sf001, tmp_path):
     assert spread.where("k > 1").count() == 0
     # A made-up request with an unseen category still gets a score.
     odd = requests.limit(1).withColumn("category", F.lit("never seen before")).withColumn("quantity", F.lit(2))
-    assert md.score_requests(model, odd).first().churn_probability is not None
+    assert score_requests(model, odd).first().churn_probability is not None
+
+
+def test_model_metrics_by_category(spark, sf001):
+    out = md.model_run(spark, sf001)
+    per_category = md.model_metrics_by_category(spark, sf001).collect()
+    comparison = {r.model: r for r in spark.read.parquet(out + "/comparison").collect()}
+    for model, overall in comparison.items():
+        rows = [r for r in per_category if r.model == model]
+        assert sum(r.rows for r in rows) == overall.test_rows
+        correct = sum(r.accuracy * r.rows for r in rows)
+        assert math.isclose(correct / overall.test_rows, overall.accuracy)
+        assert all(r.auc is None or 0 <= r.auc <= 1 for r in rows)
