@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.sequence import DEFAULT_BUCKETS, running_totals
+from churnwise.storage import ensure_checkpoint_dir
 
 
 def _c(x: str | Column) -> Column:
@@ -35,11 +36,16 @@ def score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str] =
     )
 
 
-def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = (),
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per group: positives, negatives and the exact AUC (null when a class is missing)."""
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate once in the shared folder (cuts lineage too)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def auc_from_counts(counts: DataFrame, score: str, by: Sequence[str] = (),
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group: positives, negatives and exact AUC from per-(group, score) class counts."""
     by = list(by)
-    counts = score_counts(scored, label, score, by)
     ordered = running_totals(counts, score, ["neg"], group_by=by, buckets=buckets)
     wins = F.col("pos").cast("double") * (F.col("before_neg").cast("double") + F.col("neg") / 2.0)
     sums = ordered.groupBy(*by).agg(
@@ -55,9 +61,16 @@ def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = (),
                        auc.alias("auc"))
 
 
+def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = (),
+            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group: positives, negatives and the exact AUC (null when a class is missing)."""
+    counts = _checkpointed(score_counts(scored, label, score, by))
+    return auc_from_counts(counts, score, by, buckets)
+
+
 def roc_points(scored: DataFrame, label: str, score: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per distinct score t: threshold, tpr and fpr of predicting 1 when score >= t."""
-    counts = score_counts(scored, label, score)
+    counts = _checkpointed(score_counts(scored, label, score))
     ordered = running_totals(counts, score, ["pos", "neg"], buckets=buckets)
     # Class totals are one aggregate row, fetched as two numbers.
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
@@ -67,6 +80,39 @@ def roc_points(scored: DataFrame, label: str, score: str, buckets: int = DEFAULT
     return ordered.select(F.col(score).cast("double").alias("threshold"), tpr.alias("tpr"), fpr.alias("fpr"))
 
 
+def threshold_summary(scored: DataFrame, label: str, score: str, threshold: float = 0.5,
+                      by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group: rows, auc, accuracy and weighted_f1 of predicting 1 when score > threshold.
+
+    One pass over the scored rows reduces them to class counts per
+    (group, distinct score); AUC and the confusion counts both come from that
+    small table.
+    """
+    by = list(by)
+    if not by:
+        # One group: key both one-row results by a constant to line them up.
+        keyed = threshold_summary(scored.withColumn("_all", F.lit(1)), label, score, threshold, ["_all"], buckets)
+        return keyed.drop("_all")
+    counts = _checkpointed(score_counts(scored, label, score, by))
+    aucs = auc_from_counts(counts, score, by, buckets)
+    above = F.col(score) > threshold
+    confusion = counts.groupBy(*by).agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(0)).alias("fn"),
+    )
+    metrics = confusion.select(
+        *[F.col(g).alias(f"_k_{g}") for g in by], rows_col().cast("bigint").alias("rows"),
+        accuracy_col().alias("accuracy"), weighted_f1_col().alias("weighted_f1"),
+    )
+    on = aucs[by[0]].eqNullSafe(metrics[f"_k_{by[0]}"])
+    for g in by[1:]:
+        on = on & aucs[g].eqNullSafe(metrics[f"_k_{g}"])
+    joined = aucs.join(metrics, on, "inner")
+    return joined.select(*[aucs[g] for g in by], "rows", "auc", "accuracy", "weighted_f1")
+
+
 def confusion_counts(scored: DataFrame, label: str, prediction: str | Column,
                      by: Sequence[str | Column] = ()) -> DataFrame:
     """tp, fp, tn, fn per group over rows with a known label."""

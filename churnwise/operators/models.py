@@ -93,12 +93,13 @@ def score(model, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, label: str = "churned", by: Sequence[str] = ("model",)) -> DataFrame:
-    """Per model: auc (ties half), accuracy, support-weighted f1 and test_rows."""
-    by = list(by)
-    auc = m.roc_auc(scored, label, "probability", by=by)
-    cls = m.classification_metrics(scored, label, "prediction", by=by)
-    joined = cls.join(auc, by)
-    return joined.select(*by, "auc", "accuracy", F.col("weighted_f1").alias("f1"), F.col("rows").alias("test_rows"))
+    """Per model: auc (ties half), accuracy, support-weighted f1 and test_rows.
+
+    The prediction is probability > 0.5, so every metric comes from one
+    reduction of the scored rows to class counts per (model, probability).
+    """
+    summary = m.threshold_summary(scored, label, "probability", 0.5, by=list(by))
+    return summary.select(*by, "auc", "accuracy", F.col("weighted_f1").alias("f1"), F.col("rows").alias("test_rows"))
 
 
 def feature_importances(forest_model, names: Sequence[str]) -> list[tuple[int, str, float]]:

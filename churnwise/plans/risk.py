@@ -181,10 +181,8 @@ FROM current_customers GROUP BY 1
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy and weighted F1 of the rule within each normalised category."""
     scored = _scored(with_normalized_category(labeled(spark, data_dir, [*RISK_INPUTS, "category"])))
-    aucs = m.roc_auc(scored, "churned", "churn_risk", by=["category"])
-    cls = m.classification_metrics(scored, "churned", "prediction", by=["category"])
-    joined = cls.join(aucs, cls["category"].eqNullSafe(aucs["category"]), "left")
-    return joined.select(cls["category"], "rows", "auc", "accuracy", "weighted_f1")
+    summary = m.threshold_summary(scored, "churned", "churn_risk", PREDICTION_THRESHOLD, by=["category"])
+    return summary.select("category", "rows", "auc", "accuracy", "weighted_f1")
 
 
 _CATEGORY_SQL = "lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))"

@@ -24,7 +24,7 @@ HEADER = ",".join(CUSTOMER_COLUMNS)
 
 
 def parse_line(text: str):
-    """Reference: (status, typed values) of one cleaned, non-skipped line."""
+    """Python csv-module parse: typed values of one cleaned, non-skipped line, or None."""
     try:
         fields = next(pycsv.reader([text], quotechar='"', doublequote=True, strict=True))
     except pycsv.Error:
@@ -56,7 +56,7 @@ def parse_line(text: str):
     return tuple(out)
 
 
-def reference_classification(rows):
+def python_classification(rows):
     files = {r.file_name for r in rows}
     result = {}
     for r in rows:
@@ -78,9 +78,9 @@ def reference_classification(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_classification_matches_reference(spark, scale):
+def test_classification_matches_python_csv(spark, scale):
     lines = read_csv_lines(spark, data_dir(scale))
-    expected = reference_classification(lines.collect())
+    expected = python_classification(lines.collect())
     got = c.classify_lines(lines).collect()
     assert len(got) == len(expected)
     for r in got:
