@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -148,48 +149,66 @@ def _run_key(data_dir: str, settings: dict) -> str:
 
 def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
                       settings: dict | None = None) -> str:
-    """Train and evaluate the three classifiers; write all artifacts; return the run folder."""
+    """Train and evaluate the three classifiers on the current customers in
+    ``data_dir``; write all artifacts; return the run folder."""
     settings = dict(settings or {})
     out = out_dir or run_dir(spark, "churn_model_comparison")
+    compare_on_customers(current(spark, data_dir), out, seed, settings)
+    spark.conf.set(_run_key(data_dir, {**settings, "seed": seed}), out)
+    return out
+
+
+def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, settings: dict | None = None) -> dict:
+    """The training job on any customer table (17 customer columns).
+
+    Keeps labeled rows with complete inputs, splits them by keyed hash, fits
+    preparation on the training side, trains the three classifiers, and
+    writes preparation, models, scored test rows, comparison, importances,
+    the best model and per-model fit seconds under ``out``. Returns the
+    seconds per model (fit, scoring of the test side included).
+    """
+    spark = customers.sparkSession
+    settings = dict(settings or {})
     learners = {
         "logistic_regression": lambda: mdl.logistic_regression(settings.get("max_iter", 20)),
         "random_forest": lambda: mdl.random_forest(settings.get("trees", 100), settings.get("forest_depth", 8), seed),
         "gradient_boosting": lambda: mdl.gradient_boosting(settings.get("rounds", 50),
                                                            settings.get("boost_depth", 6), seed),
     }
-    rows = _split_rows(spark, data_dir, seed)
+    rows = split_sides(model_inputs(customers, require_label=True), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     prep = fit_preparation(rows.where(F.col("split") == "train"))
     prep.write().overwrite().save(os.path.join(out, "preparation"))
     prepared = prep.transform(rows)
     train = mdl.training_frame(prepared.where(F.col("split") == "train"))
     test = mdl.training_frame(prepared.where(F.col("split") == "test"), keep=("customer_id", "churned"))
 
-    scored_parts = []
+    seconds = {}
     importances = None
+    scored_root = os.path.join(out, "scored_by_model")
     for name, make in learners.items():
+        started = time.perf_counter()
         model = mdl.fit(make(), train)
+        scored = mdl.score(model, test, keep=("customer_id", "churned")).withColumn("model", F.lit(name))
+        scored.write.mode("overwrite").parquet(os.path.join(scored_root, f"model={name}"))
+        seconds[name] = time.perf_counter() - started
         model.write().overwrite().save(os.path.join(out, "models", name))
-        scored_parts.append(mdl.score(model, test, keep=("customer_id", "churned")).withColumn("model", F.lit(name)))
         if name == "random_forest":
             importances = mdl.feature_importances(model, MODEL_INPUT_NAMES)
-    scored = scored_parts[0]
-    for part in scored_parts[1:]:
-        scored = scored.unionByName(part)
-    scored.select("model", "customer_id", "churned", "probability", "prediction").write.mode("overwrite").parquet(
-        os.path.join(out, "scored"))
     train.unpersist()
     test.unpersist()
     rows.unpersist()
 
-    written = spark.read.parquet(os.path.join(out, "scored"))
-    comparison = mdl.evaluate(written)
+    written = spark.read.parquet(scored_root).select("model", "customer_id", "churned", "probability", "prediction")
+    written.write.mode("overwrite").parquet(os.path.join(out, "scored"))
+    comparison = mdl.evaluate(spark.read.parquet(os.path.join(out, "scored")))
     comparison.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "comparison"))
     spark.createDataFrame(importances, "position INT, feature STRING, importance DOUBLE").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(out, "importances"))
     mdl.pick_best(spark.read.parquet(os.path.join(out, "comparison"))).write.mode("overwrite").parquet(
         os.path.join(out, "best"))
-    spark.conf.set(_run_key(data_dir, {**settings, "seed": seed}), out)
-    return out
+    spark.createDataFrame(list(seconds.items()), "model STRING, seconds DOUBLE").coalesce(1).write.mode(
+        "overwrite").parquet(os.path.join(out, "seconds"))
+    return seconds
 
 
 def model_run(spark: SparkSession, data_dir: str, seed: int = 42, settings: dict | None = None) -> str:
