@@ -23,9 +23,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.features import normalize_text
 from churnwise.operators import metrics as m
 from churnwise.operators.features import engineer_features
-from churnwise.operators.prepare import VECTOR, model_inputs
+from churnwise.operators.prepare import VECTOR
 from churnwise.schema import NUMERIC_INPUTS
 from churnwise.storage import ensure_checkpoint_dir
 
@@ -126,19 +127,19 @@ def fitted_models(train: DataFrame, learners: Mapping[str, Callable]) -> dict:
 def score_requests(model, requests: DataFrame) -> DataFrame:
     """One row per request: request_id, customer_id, churn_probability, prediction.
 
-    A request is scored from its own columns only. A request with a missing
-    numeric input gets nulls; unseen category values get the last index.
+    A request is scored from its own columns only, in one pass over the
+    requests. A request with a missing numeric input gets null in both
+    columns (its inputs are filled only so the vector can be built, and its
+    score is then discarded); unseen category values get the last index.
     """
-    featured = model_inputs(requests)
-    scored = model.transform(featured)
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    complete = scored.select("request_id", "customer_id", probability.alias("churn_probability"),
-                             (probability > 0.5).cast("int").alias("prediction"))
-    all_featured = engineer_features(requests)
-    missing = F.lit(False)
+    featured = engineer_features(requests).withColumn("category", normalize_text("category"))
+    complete = F.lit(True)
     for c in NUMERIC_INPUTS:
-        missing = missing | F.col(c).isNull()
-    incomplete = all_featured.where(missing).select(
-        "request_id", "customer_id", F.lit(None).cast("double").alias("churn_probability"),
-        F.lit(None).cast("int").alias("prediction"))
-    return complete.unionByName(incomplete)
+        complete = complete & F.col(c).isNotNull()
+    filled = featured.withColumn("_complete", complete).fillna(0, subset=NUMERIC_INPUTS)
+    scored = model.transform(filled)
+    probability = F.when(F.col("_complete"), vector_to_array(F.col("probability")).getItem(1))
+    return scored.select(
+        "request_id", "customer_id", probability.alias("churn_probability"),
+        (probability > 0.5).cast("int").alias("prediction"),
+    )

@@ -48,19 +48,32 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def column_quality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: rows, nulls and exact distinct non-null values, in one aggregation."""
+    """Per column: rows, nulls and exact distinct non-null values.
+
+    Each column is counted by value on its own (a one-column scan of the
+    columnar source and a partially combined aggregation), then summarised;
+    the per-column results are unioned. This avoids expanding every row once
+    per column, which one multi-column distinct aggregation would do.
+    """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    parts = []
     for c in columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), F.count_distinct(c).alias(f"{c}__distinct")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"),
-                 F.col(f"{c}__distinct").alias("distinct_values"))
-        for c in columns
-    ])
-    exploded = wide.select("_rows", F.inline(rows))
-    return exploded.select("column_name", F.col("_rows").alias("rows"), "nulls", "distinct_values")
+        per_value = df.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(per_value.agg(
+            F.lit(c).alias("column_name"),
+            F.sum("_n").alias("rows"),
+            F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("nulls"),
+            F.count("_value").alias("distinct_values"),
+        ))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result.select(
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+    )
 
 
 def duplicate_summary(records: DataFrame) -> DataFrame:
