@@ -109,8 +109,29 @@ def latest_snapshots(records: DataFrame, out_dir: str, checkpoint: str, availabl
 
 
 def read_latest_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_batches(spark, os.path.join(out_dir, "changes"), SNAPSHOT_SCHEMA)
-    return current_snapshots(changes)
+    """The current table: the newest compacted base merged with later change sets."""
+    bases = committed_batch_ids(spark, os.path.join(out_dir, "base"))
+    upto = bases[-1][0] if bases else -1
+    later = [p for b, p in committed_batch_ids(spark, os.path.join(out_dir, "changes")) if b > upto]
+    parts = ([bases[-1][1]] if bases else []) + later
+    if not parts:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return current_snapshots(spark.read.schema(SNAPSHOT_SCHEMA).parquet(*parts))
+
+
+def compact_latest_snapshots(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold all committed change sets into a new base; returns the last batch it covers.
+
+    Readers then merge only the base and newer change sets, so read cost stays
+    proportional to the table, not to the stream's history. Nothing is deleted.
+    """
+    changes = committed_batch_ids(spark, os.path.join(out_dir, "changes"))
+    if not changes:
+        return None
+    upto = changes[-1][0]
+    table = read_latest_snapshots(spark, out_dir)
+    table.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "base"), upto))
+    return upto
 
 
 # ------------------------------------------------------------------ churn by category

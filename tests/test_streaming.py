@@ -119,3 +119,18 @@ def test_csv_stream_restart_and_late_retry(spark, tmp_path):
         _land(lines.where(F.col("file_name") == f), folder, f"retry{i:03d}")
     result = streams.streaming_csv_ingest(spark, landing, out)
     same(result, ingest.load_customer_csv(spark, data_dir("sf0.01")))
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    from churnwise.streaming import jobs
+
+    records = read_customer_records(spark, data_dir("sf0.001"))
+    landing = str(tmp_path / "landing")
+    folder = os.path.join(landing, "customer_records.parquet")
+    halves = records.withColumn("_h", (F.col("record_id") % 2).cast("int"))
+    _land(halves.where("_h = 0").drop("_h"), folder, "a")
+    out = str(tmp_path / "run")
+    streams.streaming_latest_snapshot(spark, landing, out)
+    assert jobs.compact_latest_snapshots(spark, out + "/output") is not None
+    _land(halves.where("_h = 1").drop("_h"), folder, "b")
+    same(streams.streaming_latest_snapshot(spark, landing, out), current_snapshots(records))
