@@ -124,15 +124,15 @@ def fitted_models(train: DataFrame, learners: Mapping[str, Callable]) -> dict:
     return {name: fit(make(), train) for name, make in learners.items()}
 
 
-def score_requests(model, requests: DataFrame) -> DataFrame:
-    """One row per request: request_id, customer_id, churn_probability, prediction.
+def score_rows(model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus churn_probability and prediction, one pass over ``rows``.
 
-    A request is scored from its own columns only, in one pass over the
-    requests. A request with a missing numeric input gets null in both
-    columns (its inputs are filled only so the vector can be built, and its
-    score is then discarded); unseen category values get the last index.
+    Each row is scored from its own columns only. A row with a missing
+    numeric input gets null in both columns (its inputs are filled only so
+    the vector can be built, and its score is then discarded); unseen
+    category values get the last index.
     """
-    featured = engineer_features(requests).withColumn("category", normalize_text("category"))
+    featured = engineer_features(rows).withColumn("category", normalize_text("category"))
     complete = F.lit(True)
     for c in NUMERIC_INPUTS:
         complete = complete & F.col(c).isNotNull()
@@ -140,6 +140,10 @@ def score_requests(model, requests: DataFrame) -> DataFrame:
     scored = model.transform(filled)
     probability = F.when(F.col("_complete"), vector_to_array(F.col("probability")).getItem(1))
     return scored.select(
-        "request_id", "customer_id", probability.alias("churn_probability"),
-        (probability > 0.5).cast("int").alias("prediction"),
+        *keep, probability.alias("churn_probability"), (probability > 0.5).cast("int").alias("prediction"),
     )
+
+
+def score_requests(model, requests: DataFrame) -> DataFrame:
+    """One row per request: request_id, customer_id, churn_probability, prediction."""
+    return score_rows(model, requests, ["request_id", "customer_id"])

@@ -28,6 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.rules import churn_risk as churn_risk_col
 from churnwise.operators import metrics as m
 from churnwise.operators import models as mdl
 from churnwise.operators.prepare import (
@@ -329,3 +330,20 @@ def batch_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     scores = mdl.score_requests(model, read_score_requests(spark, data_dir))
     scores.write.mode("overwrite").parquet(os.path.join(out, "scores"))
     return spark.read.parquet(os.path.join(out, "scores"))
+
+
+def retention_targets(spark: SparkSession, data_dir: str, inactive_days: int = 60,
+                      out_dir: str | None = None) -> DataFrame:
+    """Current customers inactive for more than ``inactive_days``, most likely to churn first.
+
+    A churn model fitted on labeled current customers scores every inactive
+    customer (labeled or not) from its current snapshot; the rule-based risk
+    is shown beside it. The list is sorted by probability (a distributed
+    sort), ties by customer_id; customers with incomplete inputs come last.
+    """
+    out = out_dir or run_dir(spark, "retention_targets")
+    model = PipelineModel.load(train_scoring_model(spark, data_dir, out))
+    inactive = current(spark, data_dir).where(F.col("days_since_last_purchase") > inactive_days)
+    scored = mdl.score_rows(model, inactive.withColumn("churn_risk", churn_risk_col()),
+                            ["customer_id", "days_since_last_purchase", "churn_risk"])
+    return scored.orderBy(F.col("churn_probability").desc_nulls_last(), F.col("customer_id"))

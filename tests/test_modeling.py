@@ -173,3 +173,18 @@ def test_model_metrics_by_category(spark, sf001):
         correct = sum(r.accuracy * r.rows for r in rows)
         assert math.isclose(correct / overall.test_rows, overall.accuracy)
         assert all(r.auc is None or 0 <= r.auc <= 1 for r in rows)
+
+
+def test_retention_targets(spark, sf001):
+    from churnwise.plans.common import current
+
+    targets = md.retention_targets(spark, sf001)
+    rows = targets.collect()
+    expected = current(spark, sf001, ["days_since_last_purchase"]).where("days_since_last_purchase > 60").count()
+    assert len(rows) == expected
+    assert all(r.days_since_last_purchase > 60 for r in rows)
+    probs = [r.churn_probability for r in rows]
+    known = [p for p in probs if p is not None]
+    assert known == sorted(known, reverse=True)
+    assert all(p is not None for p in probs[: len(known)])
+    assert all(0 <= p <= 1 for p in known)
