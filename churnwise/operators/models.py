@@ -72,9 +72,13 @@ def default_learners() -> dict[str, Callable]:
 
 def training_frame(prepared: DataFrame, label: str = "churned", partitions: int | None = None,
                    keep: Sequence[str] = ()) -> DataFrame:
-    """Narrow (label, vector) rows spread over ``partitions`` tasks and persisted."""
+    """Narrow (label, vector) rows spread over ``partitions`` tasks and persisted.
+
+    By default at least one partition per core, and no fewer than the input
+    has, so partitions stay as small as the input's at any scale.
+    """
     spark = prepared.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or max(spark.sparkContext.defaultParallelism, prepared.rdd.getNumPartitions())
     narrow = prepared.select(*keep, F.col(label).cast("double").alias(LABEL), VECTOR)
     return narrow.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
 
