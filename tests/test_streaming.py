@@ -134,3 +134,19 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     assert jobs.compact_latest_snapshots(spark, out + "/output") is not None
     _land(halves.where("_h = 1").drop("_h"), folder, "b")
     same(streams.streaming_latest_snapshot(spark, landing, out), current_snapshots(records))
+
+
+def test_scoring_stream_restart(spark, sf001, tmp_path):
+    requests = read_score_requests(spark, sf001)
+    landing = str(tmp_path / "landing")
+    folder = os.path.join(landing, "score_requests.parquet")
+    parity = (F.col("request_id") % 2).cast("int")
+    _land(requests.where(parity == 0), folder, "a")
+    model_dir = train_scoring_model(spark, sf001, str(tmp_path / "model"))
+    out = str(tmp_path / "run")
+    streams.streaming_churn_scoring(spark, landing, out, model_dir=model_dir)
+    _land(requests.where(parity == 1), folder, "b")
+    streamed = streams.streaming_churn_scoring(spark, landing, out, model_dir=model_dir)
+    assert streamed.count() == requests.count()
+    assert streamed.select("request_id").distinct().count() == requests.count()
+    same(streamed, score_requests(PipelineModel.load(model_dir), requests))
