@@ -74,11 +74,12 @@ def training_frame(prepared: DataFrame, label: str = "churned", partitions: int
                    keep: Sequence[str] = ()) -> DataFrame:
     """Narrow (label, vector) rows spread over ``partitions`` tasks and persisted.
 
-    By default at least one partition per core, and no fewer than the input
-    has, so partitions stay as small as the input's at any scale.
+    By default one partition per core of the cluster: every pass of an
+    iterative fit is then a single wave of tasks. (Measured: doubling the
+    partitions at 90k rows made the boosted-tree fit about 50 % slower.)
     """
     spark = prepared.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, prepared.rdd.getNumPartitions())
+    n = partitions or spark.sparkContext.defaultParallelism
     narrow = prepared.select(*keep, F.col(label).cast("double").alias(LABEL), VECTOR)
     return narrow.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
 
