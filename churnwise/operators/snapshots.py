@@ -21,20 +21,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.schema import CUSTOMER_COLUMNS, SNAPSHOT_COLUMNS
 
 _ORDER = ("updated_at", "record_id")
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType)
+
+
+def _snapshot_order_key() -> Column:
+    """(updated_at, record_id) packed into one exact, order-preserving DECIMAL(38,0).
+
+    Microseconds since the epoch times 10^20, plus record_id shifted into
+    [0, 2^64): the shift is below 10^20, so the packed value orders exactly
+    as the pair does, and it fits 38 digits for any timestamp Spark holds.
+    """
+    micros = F.unix_micros(F.col("updated_at")).cast("decimal(38,0)")
+    shifted = F.col("record_id").cast("decimal(38,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
+    return micros * F.expr("CAST('100000000000000000000' AS DECIMAL(38,0))") + shifted
+
+
 def latest_per_key(df: DataFrame, key: str = "customer_id", order: tuple[str, ...] = _ORDER,
                    columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row that is largest by ``order``, with ``columns``.
 
     ``order`` must identify a row within its key (copies may repeat).
+
+    When every carried column is fixed-width and the order is the snapshot
+    order, each column is taken with ``max_by`` on a packed order key: all
+    aggregation buffers are then fixed-width and Spark runs a hash aggregate.
+    Otherwise the row travels as one struct under ``max``, which Spark runs as
+    a sort-based aggregate. Both combine map-side.
     """
     columns = columns if columns is not None else [c for c in df.columns if c != key]
     carried = [c for c in columns if c not in order and c != key]
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    if tuple(order) == _ORDER and all(isinstance(types[c], _FIXED_WIDTH) for c in columns if c != key):
+        keyed = df.withColumn("_order_key", _snapshot_order_key())
+        return keyed.groupBy(key).agg(*[F.max_by(F.col(c), F.col("_order_key")).alias(c)
+                                        for c in columns if c != key])
     best = F.max(F.struct(*order, *carried)).alias("_best")
     picked = df.groupBy(key).agg(best)
     return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in columns if c != key])
