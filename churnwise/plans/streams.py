@@ -104,7 +104,7 @@ FROM u GROUP BY 1
 
 STREAMING_ARRIVALS_PER_HOUR_SQL = """
 WITH u AS (SELECT DISTINCT record_id, updated_at, ingested_at FROM customer_records)
-SELECT date_trunc('hour', updated_at AT TIME ZONE 'UTC') AS window_start,
+SELECT date_trunc('hour', updated_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
        (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(updated_at) <= 24 * 3600000000))::BIGINT AS records,
        (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(updated_at) > 24 * 3600000000))::BIGINT
            AS late_records
