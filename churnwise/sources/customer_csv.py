@@ -182,16 +182,19 @@ def write_customers_csv(df: DataFrame, path: str, max_records_per_file: int = 1_
     )
 
 
-def read_customers_csv(spark, path: str) -> DataFrame:
-    """Read headered customer CSV with the declared schema (no inference).
-
-    An unquoted empty field is null and a quoted empty one is empty text: the
-    parser reports the former as ``nullValue``, set here to a control
-    character that the writer never emits for text, and the latter as "".
+def read_customers_csv(spark, path: str, schema: T.StructType | None = CUSTOMER_SCHEMA) -> DataFrame:
+    """Read headered customer CSV with a declared schema (the customer layout by default).
+
+    ``schema=None`` infers column types instead, which costs an extra pass
+    over the files. An unquoted empty field is null and a quoted empty one is
+    empty text: the parser reports the former as ``nullValue``, set here to a
+    control character that the writer never emits for text, and the latter
+    as "".
     """
     options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k not in ("emptyValue", "nullValue")}
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
-        spark.read.schema(CUSTOMER_SCHEMA)
+        reader
         .options(**options)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

@@ -172,3 +172,13 @@ def test_current_table_upsert_laws(spark, sf001, tmp_path):
     # An uncommitted folder (a stopped write) is ignored.
     os.makedirs(os.path.join(str(tmp_path / "t"), "version=00000009"))
     assert table.versions()[-1] == 4
+
+
+def test_read_with_inferred_types(spark, sf001, tmp_path):
+    path = str(tmp_path / "csv")
+    ingest.export_customer_csv(spark, sf001, path)
+    inferred = c.read_customers_csv(spark, path, schema=None)
+    types = dict(inferred.dtypes)
+    assert inferred.columns == CUSTOMER_COLUMNS
+    assert types["age"] == "int" and types["purchase_amount"] == "double" and types["purchase_date"] == "date"
+    assert inferred.count() == c.read_customers_csv(spark, path).count()
