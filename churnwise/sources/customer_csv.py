@@ -93,36 +93,38 @@ def classify_lines(lines: DataFrame, landed_before: DataFrame | None = None) ->
         "file_name", "line_no", "line", F.coalesce("_ignored", F.lit(False)).alias("_ignored"),
         text.alias("_text"), split_fields(text).alias("_raw"),
     )
-    fields = F.col("_fields")
-    with_fields = staged.withColumn(
-        "_fields", F.transform("_raw", unquote)
+    with_fields = staged.withColumn("_fields", F.transform("_raw", unquote))
+    # Stage the work so each field is split, unquoted, checked and cast once:
+    # raw values, then typed values, then the verdict that reads both.
+    values = with_fields.select(
+        "file_name", "line_no", "line", "_ignored", "_text", "_raw",
+        *[F.get(F.col("_fields"), i).alias(f"_v_{name}") for i, name in enumerate(CUSTOMER_COLUMNS)],
+    )
+    typed = values.select(
+        "*", *[_typed(F.col(f"_v_{name}"), dtype).alias(f"_t_{name}") for name, dtype in CUSTOMER_FIELDS]
     )
-    values = {name: fields.getItem(i) for i, name in enumerate(CUSTOMER_COLUMNS)}
-    typed = {name: _typed(values[name], dtype) for name, dtype in CUSTOMER_FIELDS}
 
     reason = F.when(F.concat_ws(",", "_raw") != F.col("_text"), F.lit("unbalanced_quotes"))
     reason = reason.when(F.size("_raw") != len(CUSTOMER_COLUMNS), F.lit("field_count"))
-    reason = reason.when(values["customer_id"].isNull(), F.lit("missing_customer_id"))
+    reason = reason.when(F.col("_v_customer_id").isNull(), F.lit("missing_customer_id"))
     for name, dtype in CUSTOMER_FIELDS[1:]:
         if not isinstance(dtype, T.StringType):
-            reason = reason.when(values[name].isNotNull() & typed[name].isNull(), F.lit(f"bad_{name}"))
+            reason = reason.when(F.col(f"_v_{name}").isNotNull() & F.col(f"_t_{name}").isNull(), F.lit(f"bad_{name}"))
+    with_reason = typed.withColumn("_reason", reason)
 
     skipped = F.col("_text").rlike(r"^\s*$") | (F.col("_text") == HEADER)
     status = (
         F.when(F.col("_ignored"), F.lit(STATUS_IGNORED))
         .when(skipped, F.lit(STATUS_SKIPPED))
-        .when(reason.isNull(), F.lit(STATUS_VALID))
+        .when(F.col("_reason").isNull(), F.lit(STATUS_VALID))
         .otherwise(F.lit(STATUS_REJECTED))
     )
-    classified = with_fields.select(
-        "file_name", "line_no", "line", status.alias("status"), reason.alias("_reason"),
-        *[typed[name].alias(name) for name in CUSTOMER_COLUMNS],
-    )
+    classified = with_reason.withColumn("status", status)
     is_valid = F.col("status") == STATUS_VALID
     return classified.select(
         "file_name", "line_no", "line", "status",
         F.when(F.col("status") == STATUS_REJECTED, F.col("_reason")).alias("reason"),
-        *[F.when(is_valid, F.col(n)).alias(n) for n in CUSTOMER_COLUMNS],
+        *[F.when(is_valid, F.col(f"_t_{n}")).alias(n) for n in CUSTOMER_COLUMNS],
     )
 
 
