@@ -43,7 +43,7 @@ from churnwise.operators.profiles import with_normalized_category
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current
 from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES
 from churnwise.sources.tables import read_score_requests
-from churnwise.storage import run_dir
+from churnwise.storage import is_directory, run_dir
 
 _RUN_CONF = "churnwise.model_run."
 
@@ -216,7 +216,7 @@ def model_run(spark: SparkSession, data_dir: str, seed: int = 42, settings: dict
     """The session's latest complete training run for ``data_dir``, training one if needed."""
     key = _run_key(data_dir, {**(settings or {}), "seed": seed})
     existing = spark.conf.get(key, None)
-    if existing:
+    if existing and is_directory(spark, os.path.join(existing, "best")):
         return existing
     return train_and_compare(spark, data_dir, seed=seed, settings=settings)
 
