@@ -9,12 +9,12 @@ language is the one with the largest share of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.common import labelled_sample
@@ -31,7 +31,7 @@ _STEPS = 15
 _CHAIN_BYTES = 16_000_000  # texts whose chains are run side by side
 _FLOOR = 1e-30
 
-PREDICTIONS = "doc_id long, lang_pred string, score double"
+PREDICTION = "lang_pred string, score double"
 
 
 class Model(NamedTuple):
@@ -176,28 +176,35 @@ def _divide(text: Text, most: int = 1_000_000) -> Iterator[Text]:
         yield Text(text.data[start:end], text.starts[first:last] - start, text.ends[first:last] - start)
 
 
-def identify_languages(docs: DataFrame, training: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """The language of each row of ``docs`` (doc_id, text): doc_id, lang_pred and score, its share of the words.
+def language_finder(training: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Callable[[str], Column]:
+    """Learns languages and returns a column function from a text to (lang_pred, score), score being its share of the words.
 
     ``training`` has doc_id, text and lang; the model is fitted on about
     ``per_language`` whole texts of each language. The prediction depends on the text
     alone. A text that is null or without a letter gets ``und`` and 0, and so do all
-    texts if no language was learned. Other columns are ignored; rows may repeat.
+    texts if no language was learned.
     """
     sample = labelled_sample(training.where("text is not null").select("doc_id", "text", "lang"), "lang", per_language)
     texts = sample.select("text", "lang").toPandas()
     model = fit(texts) if len(texts) else Model([], np.empty((0, 0)), np.empty((0, 0)))
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": UNKNOWN, "score": 0.0})
-            if model.languages and len(batch):
-                shares, counts = predict(model, batch["text"].tolist())
-                known = (counts > 0) & batch["lettered"].to_numpy(bool)
-                best = shares.argmax(axis=1)
-                out["lang_pred"] = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
-                out["score"] = np.where(known, np.minimum(shares.max(axis=1), 1), 0.0)
-            yield out
-
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select("doc_id", F.lower("text").alias("text"), lettered).mapInPandas(label, PREDICTIONS)
+    @F.pandas_udf(PREDICTION)
+    def label(texts: pd.Series, lettered: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
+        if model.languages and len(texts):
+            shares, counts = predict(model, texts.tolist())
+            known = (counts > 0) & lettered.to_numpy(bool)
+            out["lang_pred"] = np.where(known, np.array(model.languages, object)[shares.argmax(axis=1)], UNKNOWN)
+            out["score"] = np.where(known, np.minimum(shares.max(axis=1), 1), 0.0)
+        return out
+
+    return lambda text: label(F.lower(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+
+
+def identify_languages(docs: DataFrame, training: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """The language of each row of ``docs`` (doc_id, text): doc_id, lang_pred and score.
+
+    See ``language_finder``. Other columns are ignored; rows may repeat.
+    """
+    found = language_finder(training, per_language)("text")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.lang_pred", "found.score")

@@ -140,6 +140,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     return apply_limits(rows, lookup(mixing_limits(rows, weights, max_repeats)))
 
 
+def mixed_rows(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with their doc_id, text, lang, source and n_chars."""
+    rows = with_randoms(docs)
+    limits = lookup(mixing_limits(durable(rows.select("source", "size", "random")), weights, max_repeats))
+    kept = [c for c in rows.columns if c not in ("size", "random")]
+    taken = apply_limits(rows, limits).where("copies > 0")
+    return taken.select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+
+
 def with_randoms(docs: DataFrame) -> DataFrame:
     """doc_id, text, source, lang and n_chars as they are, where present, with ``size`` and ``random``."""
     kept = [c for c in ("doc_id", "text", "lang", "source", "n_chars") if c in docs.columns]

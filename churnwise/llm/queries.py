@@ -9,10 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import mixing, packing, sharding, token_files
+from churnwise.llm import (
+    language,
+    mixing,
+    outliers,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    vector_duplicates,
+)
+from churnwise.llm.common import id_remainder
 from churnwise.storage import run_dir
 
 PACKED_TOKENIZER, PACKED_END = "word_bpe_49k.json", 2
@@ -61,3 +73,47 @@ def filed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; one in five is held out of the training."""
+    docs = read_documents(spark, data_dir)
+    held_out = id_remainder("doc_id", 5) == 0
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.98 or more within their label."""
+    return vector_duplicates.vector_duplicates(spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    return simhash.near_duplicates(read_documents(spark, data_dir))
+
+
+def labelled_documents(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
+    """Documents with quality and toxic, without those that ``held_out`` keeps from training."""
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).where(~held_out)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return docs.join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; the labels of one in four are held out of the training."""
+    held_out = id_remainder("doc_id", 4) == 2
+    found = quality.score_quality(read_documents(spark, data_dir), labelled_documents(spark, data_dir, held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; the labels of one in five are held out of the training."""
+    held_out = id_remainder("doc_id", 5) == 0
+    found = toxicity.score_toxicity(read_documents(spark, data_dir), labelled_documents(spark, data_dir, held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def judged_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document, and whether they are ordinary for its language and source."""
+    return outliers.judge_statistics(read_documents(spark, data_dir))
