@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import (
@@ -93,24 +93,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_documents(spark, data_dir))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
-    """Documents with quality and toxic, without those that ``held_out`` keeps from training."""
-    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).where(~held_out)
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
-    return docs.join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document; the labels of one in four are held out of the training."""
     held_out = id_remainder("doc_id", 4) == 2
-    found = quality.score_quality(read_documents(spark, data_dir), labelled_documents(spark, data_dir, held_out))
+    found = quality.score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document; the labels of one in five are held out of the training."""
     held_out = id_remainder("doc_id", 5) == 0
-    found = toxicity.score_toxicity(read_documents(spark, data_dir), labelled_documents(spark, data_dir, held_out))
+    found = toxicity.score_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

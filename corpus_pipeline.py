@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.llm import language, mixing, packing, simhash, toxicity
-from churnwise.llm.queries import PACKED_END, PACKED_TOKENIZER, read_documents, tokenizer_file
+from churnwise.llm.queries import PACKED_END, PACKED_TOKENIZER, read_documents, read_labels, tokenizer_file
 from churnwise.storage import run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -23,8 +23,7 @@ LEAST_SHARE = 0.4
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier calls clean."""
-    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select("doc_id", "toxic")
-    score = toxicity.toxicity_scorer(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    score = toxicity.toxicity_scorer(docs, read_labels(spark, data_dir))
     return docs.select(COLUMNS).where(score("text") < 0.5)
 
 
