@@ -29,7 +29,10 @@ def correlation_with_label(df: DataFrame, inputs: Sequence[str], label: str = "c
     aggs = []
     for c in inputs:
         x = F.col(c).cast("double")
-        aggs += [F.count(F.when(y.isNotNull(), x)).alias(f"{c}__n"), F.corr(x, y).alias(f"{c}__r")]
+        both = F.when(x.isNotNull(), y)
+        spread = F.stddev_samp(F.when(y.isNotNull(), x)) * F.stddev_samp(both)
+        correlation = F.try_divide(F.covar_samp(x, y), spread)  # null for a constant side
+        aggs += [F.count(F.when(y.isNotNull(), x)).alias(f"{c}__n"), correlation.alias(f"{c}__r")]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__r").alias("correlation"))

@@ -49,8 +49,8 @@ def auc_from_counts(counts: DataFrame, score: str, by: Sequence[str] = (),
     ordered = running_totals(counts, score, ["neg"], group_by=by, buckets=buckets)
     wins = F.col("pos").cast("double") * (F.col("before_neg").cast("double") + F.col("neg") / 2.0)
     sums = ordered.groupBy(*by).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
         F.sum(wins).alias("_wins"),
     )
     auc = F.when(

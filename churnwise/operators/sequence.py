@@ -31,6 +31,8 @@ def quantile_cuts(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> li
 
 def with_range_bucket(df: DataFrame, col: str, cuts: Sequence[float], out: str = "_range") -> DataFrame:
     """Adds ``out``: the index of the range of ``col`` among ``cuts`` (monotone in ``col``)."""
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol=out, handleInvalid="keep")
     casted = df.withColumn("_order_value", F.col(col).cast("double"))

@@ -42,8 +42,8 @@ from churnwise.operators.prepare import (
 from churnwise.operators.profiles import with_normalized_category
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current
 from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES
-from churnwise.sources.tables import read_score_requests
-from churnwise.storage import is_directory, run_dir
+from churnwise.sources.tables import CUSTOMER_RECORDS, read_score_requests, table_path
+from churnwise.storage import content_key, ensure_checkpoint_dir, is_directory, run_dir
 
 _RUN_CONF = "churnwise.model_run."
 
@@ -96,23 +96,29 @@ def _vectors(prepared: DataFrame, vector: str, keep=("customer_id",)) -> DataFra
     return prepared.select(*keep, vector_to_array(F.col(vector)).alias("features"))
 
 
+def _written_once(rows: DataFrame) -> DataFrame:
+    """Rows that are fitted on and then transformed lazily: read from the shared folder both times, none left cached."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 model inputs of each current customer with complete inputs, as one array."""
-    rows = model_inputs(current(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _written_once(model_inputs(current(spark, data_dir)))
     prep = fit_preparation(rows, scale=False)
     return _vectors(prep.transform(rows), RAW_VECTOR)
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assembled vectors standardised per position (sample standard deviation)."""
-    rows = model_inputs(current(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _written_once(model_inputs(current(spark, data_dir)))
     prep = fit_preparation(rows)
     return _vectors(prep.transform(rows), VECTOR)
 
 
 def _split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     rows = split_sides(model_inputs(current(spark, data_dir), require_label=True), seed=seed)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return _written_once(rows)
 
 
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,8 +149,10 @@ def logistic_regression(spark: SparkSession, data_dir: str, max_iter: int = 20)
     return spark.createDataFrame(terms, "term STRING, coefficient DOUBLE")
 
 
-def _run_key(data_dir: str, settings: dict) -> str:
-    text = repr((os.path.abspath(data_dir), sorted(settings.items())))
+def _run_key(spark: SparkSession, data_dir: str, settings: dict) -> str:
+    """Names a training run by its settings and the files it read, so that changed records mean a new run."""
+    files = content_key(spark, table_path(data_dir, CUSTOMER_RECORDS))
+    text = repr((data_dir, files, sorted(settings.items())))
     return _RUN_CONF + hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -154,8 +162,9 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``data_dir``; write all artifacts; return the run folder."""
     settings = dict(settings or {})
     out = out_dir or run_dir(spark, "churn_model_comparison")
+    key = _run_key(spark, data_dir, {**settings, "seed": seed})
     compare_on_customers(current(spark, data_dir), out, seed, settings)
-    spark.conf.set(_run_key(data_dir, {**settings, "seed": seed}), out)
+    spark.conf.set(key, out)
     return out
 
 
@@ -214,7 +223,7 @@ def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, setting
 
 def model_run(spark: SparkSession, data_dir: str, seed: int = 42, settings: dict | None = None) -> str:
     """The session's latest complete training run for ``data_dir``, training one if needed."""
-    key = _run_key(data_dir, {**(settings or {}), "seed": seed})
+    key = _run_key(spark, data_dir, {**(settings or {}), "seed": seed})
     existing = spark.conf.get(key, None)
     if existing and is_directory(spark, os.path.join(existing, "best")):
         return existing
@@ -302,6 +311,10 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
+def scoring_model_path(out_dir: str) -> str:
+    return os.path.join(out_dir, "scoring_model")
+
+
 def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str, max_iter: int = 20) -> str:
     """Fit preparation and a logistic model on all labeled current customers; save both.
 
@@ -316,7 +329,7 @@ def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str, max_it
     train.unpersist()
     rows.unpersist()
     pipeline = PipelineModel(stages=[*prep.stages, classifier])
-    path = os.path.join(out_dir, "scoring_model")
+    path = scoring_model_path(out_dir)
     pipeline.write().overwrite().save(path)
     spark.createDataFrame([("logistic_regression", path)], "model STRING, path STRING").write.mode(
         "overwrite").json(os.path.join(out_dir, "scoring_model_info"))

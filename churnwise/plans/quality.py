@@ -12,14 +12,14 @@ from churnwise.operators import quality as q
 from churnwise.operators.snapshots import current_customers, customers_as_of as as_of_table
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, records
 from churnwise.schema import RECORD_COLUMNS, SNAPSHOT_COLUMNS
-from churnwise.sources.tables import read_score_requests
+from churnwise.sources.tables import CUSTOMER_RECORDS, read_score_requests, table_path
 
 _CATEGORY_SQL = "lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))"
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and column layout of the raw customer records."""
-    return q.table_profile(records(spark, data_dir))
+    """Row count and column layout of the raw customer records, as stored rather than as declared."""
+    return q.table_profile(spark.read.parquet(table_path(data_dir, CUSTOMER_RECORDS)))
 
 
 def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

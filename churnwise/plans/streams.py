@@ -14,9 +14,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from churnwise.plans.modeling import train_scoring_model
+from churnwise.plans.modeling import scoring_model_path, train_scoring_model
 from churnwise.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS
-from churnwise.storage import run_dir
+from churnwise.storage import is_directory, run_dir
 from churnwise.streaming import jobs
 from churnwise.streaming.sources import csv_line_stream, record_stream, request_stream
 
@@ -76,10 +76,13 @@ def streaming_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | N
     """Score the request stream with a model fitted beforehand on labeled customers.
 
     ``model_dir`` names a saved scoring PipelineModel; without it one is fitted
-    first (as the batch scoring job does) and saved next to the output.
+    first (as the batch scoring job does) and saved next to the output. A restart
+    finds that model again, so that one output holds the scores of one model.
     """
     base = out_dir or run_dir(spark, "streaming_churn_scoring")
-    model_path = model_dir or train_scoring_model(spark, data_dir, base)
+    model_path = model_dir or scoring_model_path(base)
+    if not model_dir and not is_directory(spark, os.path.join(model_path, "stages")):
+        train_scoring_model(spark, data_dir, base)
     model = PipelineModel.load(model_path)
     out, checkpoint = os.path.join(base, "output"), os.path.join(base, "checkpoint")
     await_completion(jobs.churn_scoring(request_stream(spark, data_dir), model, out, checkpoint))

@@ -173,6 +173,9 @@ ROUND_TRIP_OPTIONS = {
 }
 
 
+_NULL_MARK = "\u0000no value\u0000"  # stands for an unquoted empty field while reading; no text is taken for it
+
+
 def write_customers_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write the 17 customer columns in layout order as headered CSV files."""
     (
@@ -190,15 +193,14 @@ def read_customers_csv(spark, path: str, schema: T.StructType | None = CUSTOMER_
     ``schema=None`` infers column types instead, which costs an extra pass
     over the files. An unquoted empty field is null and a quoted empty one is
     empty text: the parser reports the former as ``nullValue``, set here to a
-    control character that the writer never emits for text, and the latter
-    as "".
+    mark that is never a value, and the latter as "".
     """
     options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k not in ("emptyValue", "nullValue")}
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
         reader
         .options(**options)
-        .option("nullValue", "\u0000")
+        .option("nullValue", _NULL_MARK)
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

@@ -59,3 +59,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory on its file system (local, HDFS or object store)."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def content_key(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the file or the folder's files at ``path``; changes when they do."""
+    fs, p = _hadoop_path(spark, path)
+    files = fs.listStatus(p) if fs.exists(p) else []
+    return repr(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))

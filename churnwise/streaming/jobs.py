@@ -172,37 +172,32 @@ def read_latest_result(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 
 def arrivals_per_hour(records: DataFrame, out_dir: str, checkpoint: str, late_after_hours: int = 24,
-                      dedup_horizon: str = "2 days", available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Per UTC event-time hour: on-time and late record counts.
 
-    De-duplication state is bounded by a watermark on the arrival time: a
-    redelivered copy repeats the whole row, arrival time included, so copies
-    meet in state as long as the stream follows arrival order within
-    ``dedup_horizon``; older ids are expired. Each batch writes its partial
-    counts keyed by batch id; the result sums them (``read_arrivals``). No
-    record is dropped for being late in event time: lateness only decides
-    which column counts it.
+    Copies of a record can arrive in any order and any time apart, so the stream
+    keeps no state about them: each batch writes its record ids with their hour and
+    lateness, keyed by batch id, and ``read_arrivals`` counts every id once. No record
+    is dropped for being late; lateness only decides which column counts it.
     """
-    distinct = records.withWatermark("ingested_at", dedup_horizon).dropDuplicatesWithinWatermark(["record_id"])
     delay = F.unix_micros("ingested_at") - F.unix_micros("updated_at")
 
-    def partials(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(utc_hour("updated_at").alias("window_start")).agg(
-            F.count_if(delay <= late_after_hours * MICROS_PER_HOUR).alias("records"),
-            F.count_if(delay > late_after_hours * MICROS_PER_HOUR).alias("late_records"),
-        )
-        counts.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+    def ledger(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select(
+            "record_id", utc_hour("updated_at").alias("window_start"),
+            (delay > late_after_hours * MICROS_PER_HOUR).alias("late"),
+        ).distinct()
+        seen.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = distinct.writeStream.foreachBatch(partials)
+    writer = records.select("record_id", "updated_at", "ingested_at").writeStream.foreachBatch(ledger)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
 def read_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "window_start TIMESTAMP, records BIGINT, late_records BIGINT"
-    parts = read_batches(spark, out_dir, schema)
-    return parts.groupBy("window_start").agg(
-        F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records")
+    """On-time and late records of each hour over all committed batches, each record once."""
+    seen = read_batches(spark, out_dir, "record_id BIGINT, window_start TIMESTAMP, late BOOLEAN").distinct()
+    return seen.groupBy("window_start").agg(
+        F.count_if(~F.col("late")).alias("records"), F.count_if("late").alias("late_records")
     )
 
 

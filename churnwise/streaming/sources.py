@@ -21,7 +21,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, table: str, schema: St
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Stream ``table`` from ``data_dir``, oldest files first, a bounded number per micro-batch."""
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    # A file may land long after newer ones; by default the reader skips files a week behind the newest.
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")
+    )
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
