@@ -28,7 +28,7 @@ _LETTERS = byte_table("abcdefghijklmnopqrstuvwxyz'", high=True)
 _FEATURES = 1 << 17
 _CHAIN = 4  # texts that follow each other in a training sequence
 _STEPS = 15
-_CHAIN_BYTES = 16_000_000  # texts whose chains are run side by side
+_CHAIN_BYTES = 4_000_000  # texts whose chains are run side by side
 _FLOOR = 1e-30
 
 PREDICTION = "lang_pred string, score double"
@@ -167,7 +167,7 @@ def predict(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(shares), np.concatenate(counts)
 
 
-def _divide(text: Text, most: int = 1_000_000) -> Iterator[Text]:
+def _divide(text: Text, most: int = 500_000) -> Iterator[Text]:
     """The same texts in smaller slices, so that arrays with a row for each byte stay small."""
     group = text.ends // most
     for first in np.flatnonzero(np.diff(group, prepend=-1)):

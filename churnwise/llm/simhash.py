@@ -72,7 +72,8 @@ def close_groups(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     padded = np.zeros(64 * blocks, np.uint64)
     padded[:n] = values
     bits = np.unpackbits(padded.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).reshape(blocks, 64, 64)
-    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8")[..., 0]  # block, bit
+    packed = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    planes = np.ascontiguousarray(packed).view("<u8")[..., 0]  # block, bit
     own = np.where(bits.transpose(0, 2, 1) == 1, np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0))  # block, bit, query
     # A block meets those after it as far as its last key goes on.
     ends = np.searchsorted(keys, keys[np.minimum(64 * np.arange(blocks) + 63, n - 1)], side="right") - 1

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Texts are taken together up to so many bytes; a longer text comes alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
