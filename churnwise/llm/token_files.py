@@ -34,11 +34,20 @@ DOCUMENTS = "doc_id long, shard int, start long, n_tokens long, ids binary"
 _TEXTS_A_CALL = 500
 
 
+_SLOT_BITS = 20
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """A place for each pair in a table of 2**_SLOT_BITS, by multiplicative hashing."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+
+
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols that stand for ``ids``, and the rules: row i holds the pair that symbol vocabulary + i replaces."""
     symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
+    symbol_limit = SYMBOLS if vocabulary < SYMBOLS else 2 * vocabulary
     for rounds_left in range(ROUNDS, 0, -1):
-        room = (max(SYMBOLS, 2 * vocabulary) - vocabulary - len(rules)) // rounds_left
+        room = (symbol_limit - vocabulary - len(rules)) // min(rounds_left, 2)
         pairs = symbols[:-1] << 32 | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, int)
@@ -49,7 +58,9 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         if not len(frequent):
             break
         replaced = ordered[edges[frequent]]
-        found = np.minimum(np.searchsorted(replaced, pairs), len(replaced) - 1)
+        slots = np.zeros(1 << _SLOT_BITS, np.int32)  # of two pairs in one slot, the other waits for the next round
+        slots[_slot(replaced)] = np.arange(len(replaced))
+        found = slots[_slot(pairs)]
         at = np.flatnonzero(replaced[found] == pairs)
         # Pairs that overlap in a row of neighbours: every other one is replaced.
         row_starts = np.concatenate([[True], np.diff(at) > 1])
