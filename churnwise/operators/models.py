@@ -11,7 +11,7 @@ is an aggregate of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -55,31 +55,27 @@ def gradient_boosting(rounds: int = 50, depth: int = 6, seed: int = 42, step: fl
     """Boosted trees with logistic loss.
 
     One shallow tree per round is cheap to ship to the tasks, so node ids are
-    not cached (measured about 30 % faster); the running predictions are
+    not cached; the running predictions are
     still checkpointed every 10 rounds to cut the lineage.
     """
     return GBTClassifier(featuresCol=VECTOR, labelCol=LABEL, maxIter=rounds, maxDepth=depth, seed=seed,
                          stepSize=step, lossType="logistic", cacheNodeIds=False, checkpointInterval=10)
 
 
-def default_learners() -> dict[str, Callable]:
-    return {
-        "logistic_regression": logistic_regression,
-        "random_forest": random_forest,
-        "gradient_boosting": gradient_boosting,
-    }
+#: A task of a training pass holds at most about so many rows.
+ROWS_A_PARTITION = 250_000
 
 
 def training_frame(prepared: DataFrame, label: str = "churned", partitions: int | None = None,
                    keep: Sequence[str] = ()) -> DataFrame:
     """Narrow (label, vector) rows spread over ``partitions`` tasks and persisted.
 
-    By default one partition per core of the cluster: every pass of an
-    iterative fit is then a single wave of tasks. (Measured: doubling the
-    partitions at 90k rows made the boosted-tree fit about 50 % slower.)
+    By default one partition per core of the cluster, so that every pass of an
+    iterative fit is a single wave of tasks, and more where a partition would
+    otherwise exceed ``ROWS_A_PARTITION``.
     """
-    spark = prepared.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    cores = prepared.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(cores, -(-prepared.count() // ROWS_A_PARTITION))
     narrow = prepared.select(*keep, F.col(label).cast("double").alias(LABEL), VECTOR)
     return narrow.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -125,10 +121,6 @@ def metrics_long(comparison: DataFrame, metrics: Sequence[str] = ("auc", "accura
     return comparison.unpivot("model", list(metrics), "metric", "value")
 
 
-def fitted_models(train: DataFrame, learners: Mapping[str, Callable]) -> dict:
-    return {name: fit(make(), train) for name, make in learners.items()}
-
-
 def score_rows(model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus churn_probability and prediction, one pass over ``rows``.
 

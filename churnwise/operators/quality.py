@@ -144,14 +144,26 @@ def monthly_trend(records: DataFrame) -> DataFrame:
     )
 
 
+#: Customers with more than this share of all requests are looked up apart; fewer than 1 / BUSY_SHARE can have it.
+BUSY_SHARE = 0.001
+
+
 def unknown_customers(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Requests whose customer_id has no snapshot at all.
 
     The records are first reduced to distinct ids (the hot guest account
-    becomes one row), then anti-joined.
+    becomes one row), then anti-joined. The few customers with a large share of
+    the requests are looked up by broadcast, so that no task gets all requests
+    of one of them.
     """
+    requests = requests.select("request_id", "customer_id", "requested_at")
     known = records.select("customer_id").distinct()
-    return requests.join(known, "customer_id", "left_anti").select("request_id", "customer_id", "requested_at")
+    least = requests.count() * BUSY_SHARE
+    counts = requests.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
+    busy = counts.where(F.col("count") > least).select("customer_id")
+    often = requests.join(F.broadcast(busy.join(known, "customer_id", "left_anti")), "customer_id", "left_semi")
+    rest = requests.join(F.broadcast(busy), "customer_id", "left_anti").join(known, "customer_id", "left_anti")
+    return often.unionByName(rest).select("request_id", "customer_id", "requested_at")
 
 
 def population_stability(expected: DataFrame, actual: DataFrame, inputs: dict[str, Column],

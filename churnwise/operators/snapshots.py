@@ -88,6 +88,15 @@ def current_customers(records: DataFrame, columns: Sequence[str] | None = None)
     return latest.select("customer_id", *wanted)
 
 
+def with_first_purchase(records: DataFrame) -> DataFrame:
+    """Per customer: first_purchase over all its records, and updated_at and churned of its current snapshot."""
+    keyed = records.withColumn("_order_key", _snapshot_order_key())
+    return keyed.groupBy("customer_id").agg(
+        F.min("purchase_date").alias("first_purchase"), F.max("updated_at").alias("updated_at"),
+        F.max_by("churned", "_order_key").alias("churned"),
+    )
+
+
 def customers_as_of(records: DataFrame, as_of: dt.datetime | str | Column) -> DataFrame:
     """The current customer table as it stood at ``as_of`` (snapshots taken at or before it)."""
     bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")

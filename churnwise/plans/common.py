@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators.snapshots import current_customers, current_snapshots
+from churnwise.operators.snapshots import current_customers
 from churnwise.sources.tables import read_customer_records
 
 # Current customers: per customer_id the snapshot with the latest updated_at,
@@ -55,11 +55,6 @@ def current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None =
     return current_customers(read_customer_records(spark, data_dir), columns)
 
 
-def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customer table: record_id, 17 columns, updated_at."""
-    return current_snapshots(read_customer_records(spark, data_dir))
-
-
 def labeled(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current customers whose churn outcome is known."""
     columns = None if columns is None else [*columns, "churned"]

@@ -191,6 +191,9 @@ def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, setting
     prepared = prep.transform(rows)
     train = mdl.training_frame(prepared.where(F.col("split") == "train"))
     test = mdl.training_frame(prepared.where(F.col("split") == "test"), keep=("customer_id", "churned"))
+    for side in (train, test):
+        side.count()  # both sides are filled before the rows they come from are released
+    rows.unpersist()
 
     seconds = {}
     importances = None
@@ -206,7 +209,6 @@ def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, setting
             importances = mdl.feature_importances(model, MODEL_INPUT_NAMES)
     train.unpersist()
     test.unpersist()
-    rows.unpersist()
 
     written = spark.read.parquet(scored_root).select("model", "customer_id", "churned", "probability", "prediction")
     written.write.mode("overwrite").parquet(os.path.join(out, "scored"))
@@ -285,17 +287,12 @@ def model_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, AUC, accuracy and weighted F1 of each trained model within each category.
 
     Joins the training run's scored test customers with their (normalised)
-    category; one aggregation pass computes all metrics per (model, category).
+    category; one pass reduces them to class counts, from which all metrics come.
     """
     scored = score_customers(spark, data_dir)
     categories = with_normalized_category(current(spark, data_dir, ["category"]))
     by_category = scored.join(categories, "customer_id", "left")
-    keys = ["model", "category"]
-    aucs = m.roc_auc(by_category, "churned", "probability", by=keys)
-    cls = m.classification_metrics(by_category, "churned", "prediction", by=keys)
-    on = (cls["model"] == aucs["model"]) & cls["category"].eqNullSafe(aucs["category"])
-    joined = cls.join(aucs, on, "left")
-    return joined.select(cls["model"], cls["category"], "rows", "auc", "accuracy", "weighted_f1")
+    return m.threshold_summary(by_category, "churned", "probability", 0.5, by=["model", "category"])
 
 
 def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

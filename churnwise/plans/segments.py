@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import features as fx
 from churnwise.operators import profiles
-from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, round_half_up_sql
+from churnwise.operators.quality import utc_date
+from churnwise.operators.snapshots import with_first_purchase
+from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, records, round_half_up_sql
 from churnwise.schema import CUSTOMER_COLUMNS, MEASURE_COLUMNS
 from churnwise.storage import run_dir
 
@@ -281,3 +283,22 @@ SELECT category, customers, labeled, churned, churn_rate, overall_rate,
        CASE WHEN overall_rate <> 0 THEN churn_rate / overall_rate END AS lift
 FROM by_category, overall
 """
+
+
+def churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by month of first recorded purchase and of the current snapshot: do newer cohorts churn faster?"""
+    customers = with_first_purchase(records(spark, data_dir))
+    months = [F.trunc("first_purchase", "month").alias("cohort_month"),
+              F.trunc(utc_date("updated_at"), "month").alias("snapshot_month")]
+    counts = customers.groupBy(*months).agg(*profiles.churn_count_columns())
+    return counts.withColumn("churn_rate", profiles.rate("churned", "labeled"))
+
+
+CHURN_COHORTS_SQL = CURRENT_CUSTOMERS_SQL + f"""
+, first_purchases AS (
+    SELECT customer_id, min(purchase_date) AS first_purchase FROM customer_records GROUP BY customer_id
+)
+SELECT date_trunc('month', first_purchase)::DATE AS cohort_month,
+       date_trunc('month', (updated_at AT TIME ZONE 'UTC'))::DATE AS snapshot_month, {_counts_sql()}
+FROM current_snapshots JOIN first_purchases USING (customer_id) GROUP BY 1, 2
+"""

@@ -128,5 +128,3 @@ MEASURE_COLUMNS: list[str] = [
     "review_length",
     "total_past_purchases",
 ]
-
-GUEST_CUSTOMER_ID = "CUST_0000000"

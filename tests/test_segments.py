@@ -30,6 +30,7 @@ CASES = [
     (s.inactivity_churn_curve, s.INACTIVITY_CHURN_CURVE_SQL),
     (s.churn_flag_profile, s.CHURN_FLAG_PROFILE_SQL),
     (s.segment_churn_lift, s.SEGMENT_CHURN_LIFT_SQL),
+    (s.churn_cohorts, s.CHURN_COHORTS_SQL),
 ]
 
 
