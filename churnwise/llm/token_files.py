@@ -39,16 +39,19 @@ _SLOT_BITS = 20
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
     """A place for each pair in a table of 2**_SLOT_BITS, by multiplicative hashing."""
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+    width = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - width)) >> (width - _SLOT_BITS)
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols that stand for ``ids``, and the rules: row i holds the pair that symbol vocabulary + i replaces."""
-    symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
     symbol_limit = SYMBOLS if vocabulary < SYMBOLS else 2 * vocabulary
+    # A pair is one number, of 32 bits if its symbols take two bytes each.
+    kind, bits = (np.uint32, 16) if symbol_limit <= SYMBOLS else (np.uint64, 32)
+    symbols, rules = ids.astype(kind), np.empty((0, 2), np.int64)
     for rounds_left in range(ROUNDS, 0, -1):
         room = (symbol_limit - vocabulary - len(rules)) // min(rounds_left, 2)
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1] << bits | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, int)
         counts = np.diff(np.append(edges, len(ordered)))
@@ -70,7 +73,7 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]
-        rules = np.concatenate([rules, np.stack([replaced >> 32, replaced & 0xFFFFFFFF], axis=1)])
+        rules = np.concatenate([rules, np.stack([replaced >> bits, replaced & ((1 << bits) - 1)], axis=1).astype(np.int64)])
     return symbols, rules
 
 
@@ -104,10 +107,8 @@ class Block:
         self.rules = np.frombuffer(row["rules"], ID_BYTES).astype(np.int64).reshape(-1, 2)
         self.symbols = np.frombuffer(row["symbols"], f"<u{row['width']}").astype(np.int64)
         lengths = np.frombuffer(row["expansions"], ID_BYTES).astype(np.int64)
-        grown = self.symbols >= self.vocabulary
-        sizes = np.ones(len(self.symbols), np.int64)
-        sizes[grown] = lengths[self.symbols[grown] - self.vocabulary]
-        self.ends = np.cumsum(sizes)
+        self.lengths = np.concatenate([np.ones(self.vocabulary, np.int64), lengths])
+        self.ends = np.cumsum(self.lengths[self.symbols])
         self.starts = np.append(np.asarray(row["starts"], np.int64), self.ends[-1] if len(self.ends) else 0)
 
     def document(self, i: int) -> np.ndarray:
@@ -118,8 +119,13 @@ class Block:
         return expand(self.symbols[first : last + 1], self.rules, self.vocabulary)[start - before : end - before]
 
     def documents(self) -> list[np.ndarray]:
-        """The ids of all documents, in one pass."""
-        return np.split(expand(self.symbols, self.rules, self.vocabulary), self.starts[1:-1])
+        """The ids of all documents; each rule is expanded once, and its ids are copied to where its symbol stands."""
+        ids = expand(np.arange(len(self.lengths)), self.rules, self.vocabulary)
+        sizes = self.lengths[self.symbols]
+        shifts = (np.cumsum(self.lengths) - self.lengths)[self.symbols] - (self.ends - sizes)
+        places = np.repeat(shifts, sizes)
+        places += np.arange(len(places))
+        return np.split(ids[places], self.starts[1:-1])
 
 
 def _block(shard: int, number: int, first: int, vocabulary: int, doc_ids: list, parts: list[bytes]) -> tuple:
