@@ -78,11 +78,34 @@ class WordCachedTokenizer:
             found.update(zip(group, [raw[a:b] for a, b in zip(at, at[1:])]))
         return found
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Words that are not in the cache, each encoded once; a mark after letters is a token of its own."""
         known, marks = self._words, self._marks
         letters: set[str] = set()
-        others: set[str] = set()
+        marked, others = [], []
+        for word in words:
+            stem = word[:-1] if word[-1:] in marks else word
+            if not (stem.isalpha() or stem[:1] == "\n" and stem[1:].isalpha()):
+                others.append(word)
+                continue
+            if stem not in known:
+                letters.add(stem)
+            if stem is not word:
+                marked.append(word)
+        new = self._encode_letters(list(letters)) if letters else {}
+        encodings = self._tokenizer.encode_batch_fast(
+            [w if w[:1] == "\n" else " " + w for w in others], add_special_tokens=False
+        )
+        new.update((w, np.array(x.ids, ID_BYTES).tobytes()) for w, x in zip(others, encodings, strict=True))
+        for word in marked:
+            stem = word[:-1]
+            new[word] = (known.get(stem) or new[stem]) + marks[word[-1]]
+        return new
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        known = self._words
+        missing: set[str] = set()
         split: list[tuple[list, list, list] | None] = []
         for text in texts:
             if not text or not _single_spaced(text):
@@ -92,17 +115,9 @@ class WordCachedTokenizer:
             ids = list(map(known.get, words))
             ids[0] = self._one(words[0])
             gaps = [i for i, x in enumerate(ids) if x is None]
-            for i in gaps:
-                word = words[i]
-                stem = word[:-1] if word[-1:] in marks else word
-                if stem.isalpha() or stem[:1] == "\n" and stem[1:].isalpha():
-                    if stem not in known:
-                        letters.add(stem)
-                else:
-                    others.add(word)
+            missing.update([words[i] for i in gaps])
             split.append((words, ids, gaps))
-        new = self._encode_letters(list(letters)) if letters else {}
-        new.update((w, self._one(w if w[:1] == "\n" else " " + w)) for w in others)
+        new = self._encode_words(missing)
         out = []
         for text, parts in zip(texts, split, strict=True):
             if parts is None:
@@ -110,12 +125,7 @@ class WordCachedTokenizer:
                 continue
             words, ids, gaps = parts
             for i in gaps:
-                word = words[i]
-                if word in new:
-                    ids[i] = new[word]
-                else:
-                    stem = word[:-1]
-                    ids[i] = (known[stem] if stem in known else new[stem]) + marks[word[-1]]
+                ids[i] = new[words[i]]
             out.append(b"".join(ids))
         if len(known) < self._limit:
             known.update(new)
