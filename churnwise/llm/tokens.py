@@ -84,7 +84,8 @@ class WordCachedTokenizer:
         letters: set[str] = set()
         marked, others = [], []
         for word in words:
-            stem = word[:-1] if word[-1:] in marks else word
+            # In lower case, İ ends in a combining dot, which joins the mark after it.
+            stem = word[:-1] if word[-1:] in marks and word[-2:-1] != "İ" else word
             if not (stem.isalpha() or stem[:1] == "\n" and stem[1:].isalpha()):
                 others.append(word)
                 continue
