@@ -10,6 +10,7 @@ table has at most ``buckets + 1`` rows, a proven bound, so it is broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -22,11 +23,11 @@ DEFAULT_BUCKETS = 1000
 
 
 def quantile_cuts(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Distinct approximate quantile cut points of ``col`` (at most ``buckets - 1`` values)."""
+    """Distinct finite approximate quantile cut points of ``col`` (at most ``buckets - 1`` values)."""
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 20 * buckets).alias("q")).first()
     cuts = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({float(c) for c in cuts if c is not None})
+    return sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
 
 
 def with_range_bucket(df: DataFrame, col: str, cuts: Sequence[float], out: str = "_range") -> DataFrame:
@@ -81,6 +82,23 @@ def running_totals(
     )
 
 
+def exact_percentiles(df: DataFrame, value: str, percents: Sequence[int], by: Sequence[str]) -> DataFrame:
+    """Per ``by`` group: for each p of ``percents``, as ``p<p>``, the smallest value that p % of the values do not exceed.
+
+    Rows are first counted per distinct value, and the counts summed range by range,
+    so no task holds all values of a group. Null values do not count.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n")).checkpoint()
+    ordered = running_totals(counts, value, ["_n"], group_by=by)
+    sizes = counts.groupBy(*[F.col(g).alias(f"_of_{g}") for g in by]).agg(F.sum("_n").alias("_size"))
+    on = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in by]
+    reached = (F.col("before__n") + F.col("_n")) * 100
+    return ordered.join(sizes, on).groupBy(*by).agg(
+        *[F.min(F.when(reached >= F.col("_size") * p, F.col(value))).alias(f"p{p}") for p in percents]
+    )
+
+
 def consecutive_pairs(
     df: DataFrame,
     key: str,

@@ -18,6 +18,7 @@ input or new settings trains again.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import time
@@ -40,9 +41,11 @@ from churnwise.operators.prepare import (
     split_sides,
 )
 from churnwise.operators.profiles import with_normalized_category
+from churnwise.operators.quality import distinct_records, utc_date
+from churnwise.operators.snapshots import current_customers
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current
 from churnwise.schema import CATEGORICAL_INPUTS, MODEL_INPUT_NAMES
-from churnwise.sources.tables import CUSTOMER_RECORDS, read_score_requests, table_path
+from churnwise.sources.tables import CUSTOMER_RECORDS, read_customer_records, read_score_requests, table_path
 from churnwise.storage import content_key, ensure_checkpoint_dir, is_directory, run_dir
 
 _RUN_CONF = "churnwise.model_run."
@@ -313,13 +316,19 @@ def scoring_model_path(out_dir: str) -> str:
 
 
 def train_scoring_model(spark: SparkSession, data_dir: str, out_dir: str, max_iter: int = 20) -> str:
-    """Fit preparation and a logistic model on all labeled current customers; save both.
+    """Fit and save the scoring model on all labeled current customers; returns its folder."""
+    return fit_scoring_model(current(spark, data_dir), out_dir, max_iter)
+
+
+def fit_scoring_model(customers: DataFrame, out_dir: str, max_iter: int = 20) -> str:
+    """Fit preparation and a logistic model on the labeled ones of ``customers``; save both.
 
     Returns the folder of the saved PipelineModel (preparation + classifier),
     which scores any table with the behaviour columns once ``model_inputs``
     has derived the features.
     """
-    rows = model_inputs(current(spark, data_dir), require_label=True).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = customers.sparkSession
+    rows = model_inputs(customers, require_label=True).persist(StorageLevel.MEMORY_AND_DISK)
     prep = fit_preparation(rows)
     train = mdl.training_frame(prep.transform(rows))
     classifier = mdl.fit(mdl.logistic_regression(max_iter), train)
@@ -357,3 +366,26 @@ def retention_targets(spark: SparkSession, data_dir: str, inactive_days: int = 6
     scored = mdl.score_rows(model, inactive.withColumn("churn_risk", churn_risk_col()),
                             ["customer_id", "days_since_last_purchase", "churn_risk"])
     return scored.orderBy(F.col("churn_probability").desc_nulls_last(), F.col("customer_id"))
+
+
+DEFAULT_FITTED_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def scoring_model_decay(spark: SparkSession, data_dir: str, fitted_at: dt.datetime = DEFAULT_FITTED_AT,
+                        out_dir: str | None = None) -> DataFrame:
+    """How well a model fitted at ``fitted_at`` ranks the labeled snapshots of each later arrival month.
+
+    The model sees only records that had arrived by then. A falling AUC says that it
+    is time to fit it again.
+    """
+    delivered = read_customer_records(spark, data_dir)
+    known = delivered.where(F.col("ingested_at") <= F.lit(fitted_at))
+    model = PipelineModel.load(
+        fit_scoring_model(current_customers(known), out_dir or run_dir(spark, "scoring_model_decay")))
+    later = delivered.where((F.col("ingested_at") > F.lit(fitted_at)) & F.col("churned").isNotNull())
+    months = distinct_records(later).withColumn("arrival_month", F.trunc(utc_date("ingested_at"), "month"))
+    scored = mdl.score_rows(model, months, ["arrival_month", "churned"])
+    return m.roc_auc(scored, "churned", "churn_probability", by=["arrival_month"]).select(
+        "arrival_month", (F.col("positives") + F.col("negatives")).alias("rows"),
+        F.col("positives").alias("churned"), "auc",
+    )

@@ -63,6 +63,12 @@ REQUEST_SCHEMA = T.StructType(
     + [T.StructField("requested_at", T.TimestampType(), True)]
 )
 
+# Entries of the scoring job's log, one per score written.
+SCORE_LOG_SCHEMA = "score_id BIGINT, request_id BIGINT, scored_at TIMESTAMP"
+
+# Account openings; a customer can sign up again.
+SIGNUP_SCHEMA = "signup_id BIGINT, customer_id STRING, signed_up_at TIMESTAMP"
+
 # Landed CSV files, one row per physical line.
 CSV_LINE_SCHEMA = T.StructType(
     [

@@ -1,4 +1,4 @@
-"""Readers for the three raw inputs, always with a declared schema.
+"""Readers for the raw inputs, always with a declared schema.
 
 Each reader takes the folder that holds the tables (one Parquet dataset per
 table, ``<folder>/<table>.parquet``) or a direct path. Column pruning and filter
@@ -11,11 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.schema import CSV_LINE_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA
+from churnwise.schema import CSV_LINE_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA, SCORE_LOG_SCHEMA, SIGNUP_SCHEMA
 
 CUSTOMER_RECORDS = "customer_records"
 CUSTOMER_CSV_LINES = "customer_csv_lines"
 SCORE_REQUESTS = "score_requests"
+SCORE_LOG = "score_log"
+CUSTOMER_SIGNUPS = "customer_signups"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,3 +38,13 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of landed customer CSV files."""
     return spark.read.schema(CSV_LINE_SCHEMA).parquet(table_path(data_dir, CUSTOMER_CSV_LINES))
+
+
+def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the scoring job wrote each score."""
+    return spark.read.schema(SCORE_LOG_SCHEMA).parquet(table_path(data_dir, SCORE_LOG))
+
+
+def read_customer_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When customers opened their accounts."""
+    return spark.read.schema(SIGNUP_SCHEMA).parquet(table_path(data_dir, CUSTOMER_SIGNUPS))

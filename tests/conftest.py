@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("customer_records", "customer_csv_lines", "score_requests")
+TABLES = ("customer_records", "customer_csv_lines", "score_requests", "score_log", "customer_signups")
 
 
 def data_dir(scale: str) -> str:
