@@ -20,8 +20,6 @@ from churnwise.storage import is_directory, run_dir
 from churnwise.streaming import jobs
 from churnwise.streaming.sources import csv_line_stream, record_stream, request_stream
 
-CATEGORY_RESULT_SCHEMA = "category STRING, records BIGINT, labeled BIGINT, churned BIGINT, churn_rate DOUBLE"
-
 
 def await_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
@@ -40,7 +38,7 @@ def streaming_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | N
     """Each delivered record once, from the record stream."""
     out, checkpoint = _folders(spark, "streaming_dedup_records", out_dir)
     await_completion(jobs.dedup_records(record_stream(spark, data_dir), out, checkpoint))
-    return spark.read.schema(RECORD_SCHEMA).parquet(out)
+    return jobs.read_unseen(spark, out, RECORD_SCHEMA)
 
 
 def streaming_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +52,7 @@ def streaming_churn_by_category(spark: SparkSession, data_dir: str, out_dir: str
     """Running churn counts per category over every distinct streamed record."""
     out, checkpoint = _folders(spark, "streaming_churn_by_category", out_dir)
     await_completion(jobs.churn_by_category(record_stream(spark, data_dir), out, checkpoint))
-    return jobs.read_latest_result(spark, out, CATEGORY_RESULT_SCHEMA)
+    return jobs.read_churn_by_category(spark, out)
 
 
 def streaming_arrivals_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,6 +61,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders in the folder at ``path``; none if it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
+
+
 def content_key(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of the file or the folder's files at ``path``; changes when they do."""
     fs, p = _hadoop_path(spark, path)

@@ -5,6 +5,10 @@ left off. Sinks are exactly-once: either Spark's file sink (its commit log
 records which files belong to which batch) or ``foreachBatch`` writes keyed
 by the batch id into ``.../batch=<id>`` folders, overwritten when a batch is
 replayed after a failure. Readers take only folders whose write committed.
+
+Copies of a record can arrive any time apart. They repeat the whole row, event time
+included, so the jobs that must drop them look for a record only among those written
+earlier for the same event week, and keep no state that grows with the stream.
 """
 
 from __future__ import annotations
@@ -16,15 +20,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from churnwise.functions.features import normalize_text
 from churnwise.operators.models import score_requests
 from churnwise.operators.profiles import churn_count_columns, rate
-from churnwise.operators.quality import MICROS_PER_HOUR, utc_hour
+from churnwise.operators.quality import MICROS_PER_HOUR, utc_date, utc_hour
 from churnwise.operators.snapshots import current_snapshots
-from churnwise.schema import CUSTOMER_SCHEMA, RECORD_COLUMNS, SNAPSHOT_COLUMNS
+from churnwise.schema import CUSTOMER_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.sources import customer_csv as csv
 from churnwise.sources.current_table import SNAPSHOT_SCHEMA
+from churnwise.storage import child_names
 
 BATCH_PREFIX = "batch="
 
@@ -40,8 +46,8 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_PREFIX}{batch_id:012d}")
 
 
-def committed_batch_ids(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of each ``root/batch=<id>`` whose write committed, in batch order."""
+def committed_batch_ids(spark: SparkSession, root: str, after: int = -1) -> list[tuple[int, str]]:
+    """(batch id, folder) of each ``root/batch=<id>`` above ``after`` whose write committed, in batch order."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,7 +56,7 @@ def committed_batch_ids(spark: SparkSession, root: str) -> list[tuple[int, str]]
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH_PREFIX):
+        if status.isDirectory() and name.startswith(BATCH_PREFIX) and int(name[len(BATCH_PREFIX):]) > after:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append((int(name[len(BATCH_PREFIX):]), str(status.getPath())))
     return sorted(found)
@@ -72,22 +78,55 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
 # ------------------------------------------------------------------ dedup
 
 
+def _write_unseen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Append the records of ``batch`` that no earlier batch held to ``out_dir/event_week=<monday>/batch=<id>``.
+
+    Only the weeks that the batch touches are read. A replayed batch ignores and
+    overwrites what its first attempt wrote.
+    """
+    spark = batch.sparkSession
+    week = F.coalesce(F.trunc(utc_date("updated_at"), "week").cast("string"), F.lit("none"))
+    unseen = batch.dropDuplicates(["record_id"]).withColumn("event_week", week)
+    written = child_names(spark, out_dir)
+    touched = {f"event_week={row[0]}" for row in batch.select(week).distinct().collect()}
+    if paths := [os.path.join(out_dir, name) for name in sorted(touched & written)]:
+        stored = spark.read.schema("record_id BIGINT, event_week STRING, batch BIGINT").option("basePath", out_dir)
+        earlier = stored.parquet(*paths).where(F.col("batch") < batch_id).select(F.col("record_id").alias("_seen"))
+        unseen = unseen.join(earlier, F.col("record_id").eqNullSafe(F.col("_seen")), "left_anti")
+    (
+        unseen.withColumn("batch", F.lit(batch_id)).hint("rebalance", "event_week")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_week", "batch").parquet(out_dir)
+    )
+
+
+def read_unseen(spark: SparkSession, out_dir: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """Records written by ``_write_unseen``, of one batch or of all."""
+    if not child_names(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    layout = StructType([*schema.fields, StructField("event_week", StringType()), StructField("batch", LongType())])
+    stored = spark.read.schema(layout).parquet(out_dir)
+    return (stored if batch_id is None else stored.where(F.col("batch") == batch_id)).select(*schema.names)
+
+
 def dedup_records(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Append each distinct record_id once, all 20 columns, to Parquet at ``out_dir``.
+    """Append each distinct record_id once, all 20 columns, to Parquet at ``out_dir``, by event week."""
 
-    The set of seen ids is kept in the state store (use the RocksDB provider
-    at scale: it spills to local disk and checkpoints incrementally). Copies
-    may arrive any time later, so the state is not expired.
-    """
-    distinct = records.dropDuplicates(["record_id"]).select(*RECORD_COLUMNS)
-    writer = distinct.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_unseen(batch, batch_id, out_dir)
+
+    writer = records.select(*RECORD_COLUMNS).writeStream.foreachBatch(append)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
 # ------------------------------------------------------------------ latest snapshot
 
 
+#: Readers merge at most about so many change sets with the base.
+COMPACT_EVERY = 50
+
+
 def latest_snapshots(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Keep the current customer table from the record stream.
@@ -97,12 +136,15 @@ def latest_snapshots(records: DataFrame, out_dir: str, checkpoint: str, availabl
     customer over all change sets (``read_latest_snapshots``). Taking the
     newest is order-free and idempotent, so a late, older snapshot never wins
     and a replayed batch changes nothing. Batch cost is proportional to the
-    batch, not to the table.
+    batch, not to the table, but for every ``COMPACT_EVERY``-th batch, which
+    folds the change sets into a new base.
     """
-    changes = os.path.join(out_dir, "changes")
+    spark, changes = records.sparkSession, os.path.join(out_dir, "changes")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         current_snapshots(batch).write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_latest_snapshots(spark, out_dir)
 
     writer = records.select(*SNAPSHOT_COLUMNS).writeStream.foreachBatch(upsert)
     return _start(writer, checkpoint, available_now, processing_time).start()
@@ -112,7 +154,7 @@ def read_latest_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current table: the newest compacted base merged with later change sets."""
     bases = committed_batch_ids(spark, os.path.join(out_dir, "base"))
     upto = bases[-1][0] if bases else -1
-    later = [p for b, p in committed_batch_ids(spark, os.path.join(out_dir, "changes")) if b > upto]
+    later = [p for _, p in committed_batch_ids(spark, os.path.join(out_dir, "changes"), after=upto)]
     parts = ([bases[-1][1]] if bases else []) + later
     if not parts:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
@@ -125,9 +167,11 @@ def compact_latest_snapshots(spark: SparkSession, out_dir: str) -> int | None:
     Readers then merge only the base and newer change sets, so read cost stays
     proportional to the table, not to the stream's history. Nothing is deleted.
     """
-    changes = committed_batch_ids(spark, os.path.join(out_dir, "changes"))
+    bases = committed_batch_ids(spark, os.path.join(out_dir, "base"))
+    covered = bases[-1][0] if bases else -1
+    changes = committed_batch_ids(spark, os.path.join(out_dir, "changes"), after=covered)
     if not changes:
-        return None
+        return covered if bases else None
     upto = changes[-1][0]
     table = read_latest_snapshots(spark, out_dir)
     table.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "base"), upto))
@@ -137,35 +181,43 @@ def compact_latest_snapshots(spark: SparkSession, out_dir: str) -> int | None:
 # ------------------------------------------------------------------ churn by category
 
 
+CATEGORY_INPUTS = StructType([f for f in RECORD_SCHEMA.fields if f.name in ("record_id", "category", "churned")])
+CATEGORY_COUNTS = "category STRING, records BIGINT, labeled BIGINT, churned BIGINT, churn_rate DOUBLE"
+
+
 def churn_by_category(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Running per-category counts of distinct records, labeled and churned.
 
-    Records are de-duplicated by id in the state store, then counted in a
-    streaming aggregation (one state row per category). Each batch writes the
-    full result table, a few rows, as a new committed version.
+    Each batch adds the counts of its unseen records to the result of the batch
+    before, and writes the full result table, a few rows, as a new committed version.
     """
-    distinct = records.dropDuplicates(["record_id"]).select(
-        normalize_text("category").alias("category"), "churned"
-    )
-    counts = distinct.groupBy("category").agg(*churn_count_columns())
-
-    def publish(result: DataFrame, batch_id: int) -> None:
-        table = result.select(
-            "category", F.col("customers").alias("records"), "labeled", "churned",
-            rate("churned", "labeled").alias("churn_rate"),
-        )
-        table.coalesce(1).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    spark = records.sparkSession
+    seen, results = os.path.join(out_dir, "seen"), os.path.join(out_dir, "results")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _write_unseen(batch, batch_id, seen)
+        new = read_unseen(spark, seen, CATEGORY_INPUTS, batch_id).groupBy(
+            normalize_text("category").alias("category")
+        ).agg(*churn_count_columns())
+        new = new.withColumnRenamed("customers", "records")
+        before = _batch_path(results, batch_id - 1)
+        if batch_id > 0:
+            new = new.unionByName(spark.read.schema(CATEGORY_COUNTS).parquet(before).select(new.columns))
+        counts = new.groupBy("category").agg(*[F.sum(c).alias(c) for c in ("records", "labeled", "churned")])
+        table = counts.withColumn("churn_rate", rate("churned", "labeled"))
+        table.coalesce(1).write.mode("overwrite").parquet(_batch_path(results, batch_id))
+
+    writer = records.select(*CATEGORY_INPUTS.names, "updated_at").writeStream.foreachBatch(publish)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def read_latest_result(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    paths = committed_batches(spark, out_dir)
+def read_churn_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest committed counts."""
+    paths = committed_batches(spark, os.path.join(out_dir, "results"))
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+        return spark.createDataFrame([], CATEGORY_COUNTS)
+    return spark.read.schema(CATEGORY_COUNTS).parquet(paths[-1])
 
 
 # ------------------------------------------------------------------ arrivals per hour

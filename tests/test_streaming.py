@@ -136,6 +136,21 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     same(streams.streaming_latest_snapshot(spark, landing, out), current_snapshots(records))
 
 
+def test_job_compacts_its_change_sets(spark, tmp_path, monkeypatch):
+    from churnwise.streaming import jobs
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    records = read_customer_records(spark, data_dir("sf0.001"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "run")
+    for k in range(5):
+        part = records.where(F.col("record_id") % 5 == k)
+        _land(part, os.path.join(landing, "customer_records.parquet"), f"part{k}")
+    same(streams.streaming_latest_snapshot(spark, landing, out), current_snapshots(records))
+    bases = jobs.committed_batch_ids(spark, out + "/output/base")
+    assert [b for b, _ in bases] == [1, 3]
+    assert len(jobs.committed_batch_ids(spark, out + "/output/changes", after=bases[-1][0])) == 1
+
+
 def test_scoring_stream_restart(spark, sf001, tmp_path):
     requests = read_score_requests(spark, sf001)
     landing = str(tmp_path / "landing")
