@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ SLICE_BYTES = 500_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+#: Powers of the factors are kept for spans in up to so many bytes.
+_KEPT_POWERS = 1 << 20
 
 
 class Text(NamedTuple):
@@ -61,16 +64,23 @@ def split(text: Text, letters: np.ndarray) -> Words:
     return Words(starts, ends, np.repeat(np.arange(len(counts)), counts), firsts)
 
 
+def _powers(factor: int, count: int) -> np.ndarray:
+    powers = np.full(count, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+_kept_powers = functools.lru_cache(_powers)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, wherever it lies."""
-    powers = np.full(len(data) + 1, _FACTOR, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
+    count = len(data) + 1
+    powers, back = (
+        _kept_powers(f, _KEPT_POWERS)[:count] if count <= _KEPT_POWERS else _powers(f, count) for f in (_FACTOR, _INVERSE)
+    )
+    sums = np.zeros(count, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-    back = np.full(len(data) + 1, _INVERSE, np.uint64)
-    back[0] = 1
-    back = np.cumprod(back, dtype=np.uint64)
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
