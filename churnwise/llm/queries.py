@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import (
+    best_fit,
+    collocations,
     language,
     mixing,
     outliers,
     packing,
     quality,
+    resampling,
     sharding,
     simhash,
     token_files,
@@ -114,3 +117,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each document, and whether they are ordinary for its language and source."""
     return outliers.judge_statistics(read_documents(spark, data_dir))
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of two to four words in each language."""
+    return collocations.mine_phrases(read_documents(spark, data_dir))
+
+
+def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or piece of a long one, lies in sequences of 1024 tokens."""
+    pieces = best_fit.document_pieces(read_documents(spark, data_dir), tokenizer_file(FILED_TOKENIZER), PACKED_END)
+    packed = best_fit.pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five in a hundred documents, drawn for their likeness to the benchmark texts."""
+    benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+    found = resampling.resample(read_documents(spark, data_dir), benchmark)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
