@@ -4,24 +4,28 @@ Occurrences are kept as relations in files, sorted by piece of text and position
 are numbers there, in blocks of bounded length. A relation is merge-joined with itself on
 the piece and the adjacent position, which turns two phrases that overlap in all but one
 word into a longer one. The longer phrases are counted by group over the whole corpus, and
-a semi-join leaves only frequent ones in the relation before it is extended again. What is
-shuffled is one row for each distinct phrase of a block, however common the phrase is.
+a semi-join leaves only frequent ones in the relation before it is extended again. The
+distinct phrases of a block travel to their groups in arrays, so a phrase costs one entry a
+block, however common it is.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.common import durable, lookup
+from churnwise.llm.words import mixed
 from churnwise.storage import run_dir
 
 LONGEST = 4
@@ -40,8 +44,12 @@ _BYTES = bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\x0b\x0c\r\
 _SLICE_BYTES = 1 << 20
 _BETWEEN_WORDS = re.compile(rb"[ \n]")
 
-WORDS = "block long, lang string, words array<string>, counts array<long>, codes binary"
-PHRASES = "block long, lefts array<long>, rights array<long>, counts array<long>, codes binary"
+#: About so many phrases of blocks are counted by one task at a time.
+BUCKET_ENTRIES = 1 << 20
+
+_RELATION = """lang string, block long, bucket int, codes binary, numbers array<int>, lefts array<{key}>, rights array<long>,
+    counts array<long>"""
+_GROUPS = "lang string, block long, numbers array<int>, ids array<long>, lefts array<{key}>, rights array<long>, counts array<long>"
 
 
 def piece_words(text: bytes | None) -> Iterator[list[bytes]]:
@@ -54,28 +62,41 @@ def piece_words(text: bytes | None) -> Iterator[list[bytes]]:
         at = end
 
 
-def _word_block(number: int, lang: str, words: list[bytes]) -> tuple:
-    """A block of the first relation: its distinct words, their counts and the number of the word at each position."""
+def _block_rows(
+    lang: str, block: int, codes: np.ndarray, own: int, buckets: np.ndarray, lefts: np.ndarray, rights: np.ndarray | None
+) -> pd.DataFrame:
+    """A block of a relation: a row with the number of the phrase at each position, and rows of its distinct phrases by bucket.
+
+    Phrases have numbers from 1 and are counted over the block's ``own`` positions.
+    """
+    counts = np.bincount(codes[:own], minlength=len(lefts) + 1)[1:]
+    order = np.argsort(buckets, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else []
+    rows = [(lang, block, -1, codes.tobytes(), None, None, None, [counts.sum()])]
+    rows += [
+        (lang, block, buckets[part[0]], None, part + 1, lefts[part], None if rights is None else rights[part], counts[part])
+        for part in parts
+    ]
+    return pd.DataFrame(rows, columns=["lang", "block", "bucket", "codes", "numbers", "lefts", "rights", "counts"])
+
+
+def _word_block(lang: str, block: int, words: list[bytes], buckets: int) -> pd.DataFrame:
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[_PIECE_END] = 0
     codes = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-    counts = np.bincount(codes[:-_AHEAD], minlength=len(numbers))[1:]
-    return number, lang, [w.decode("utf-8", "replace") for w in list(numbers)[1:]], counts, codes.tobytes()
+    distinct = list(numbers)[1:]
+    hashes = np.fromiter(map(crc32, distinct), np.int64, len(distinct))
+    texts = np.array([w.decode("utf-8", "replace") for w in distinct], object)
+    return _block_rows(lang, block, codes, len(codes) - _AHEAD, hashes % buckets, texts, None)
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """The relation of single words, a row for each block of one language."""
+def word_occurrences(docs: DataFrame, buckets: int) -> DataFrame:
+    """The relation of single words, in blocks of one language each."""
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: defaultdict[str, list[bytes]] = defaultdict(list)
-        number, total = TaskContext.get().partitionId() << 32, 0
-
-        def closed(lang: str, words: list[bytes]) -> pd.DataFrame:
-            nonlocal number
-            number += 1
-            return pd.DataFrame([_word_block(number, lang, words)], columns=["block", "lang", "words", "counts", "codes"])
-
+        block, total = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 words = held[lang]
@@ -83,18 +104,19 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
                     words += some
                     total += len(some)
                     while len(words) >= BLOCK_WORDS + _AHEAD:
-                        yield closed(lang, words[: BLOCK_WORDS + _AHEAD])
+                        yield _word_block(lang, block := block + 1, words[: BLOCK_WORDS + _AHEAD], buckets)
                         del words[:BLOCK_WORDS]
                         total -= BLOCK_WORDS
                 if total > 4 * BLOCK_WORDS:  # many languages at once
                     for other, rest in held.items():
-                        yield closed(other, rest + [_PIECE_END] * _AHEAD)
+                        yield _word_block(other, block := block + 1, rest + [_PIECE_END] * _AHEAD, buckets)
                     held.clear()
                     total = 0
         for lang, words in held.items():
-            yield closed(lang, words + [_PIECE_END] * _AHEAD)
+            yield _word_block(lang, block := block + 1, words + [_PIECE_END] * _AHEAD, buckets)
 
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary")).mapInPandas(blocks, WORDS)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
+    return texts.mapInPandas(blocks, _RELATION.format(key="string"))
 
 
 def merge_adjacent(codes: np.ndarray, found: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,56 +136,73 @@ def merge_adjacent(codes: np.ndarray, found: np.ndarray, ids: np.ndarray) -> tup
     return joined, ids[(pairs >> np.uint64(32)).astype(np.int64) - 1], ids[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1]
 
 
-def longer_occurrences(relation: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """The relation of phrases of ``length`` words, from that of phrases one word shorter.
-
-    ``frequent`` has block, number and id of the phrases that go on.
-    """
+def longer_occurrences(relation: DataFrame, groups: DataFrame, length: int, buckets: int) -> DataFrame:
+    """The relation of phrases of ``length`` words, from that of phrases one word shorter and their frequent ones."""
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, raw, found, ids in zip(*(batch[c] for c in ("block", "codes", "found", "ids")), strict=True):
-                codes, lefts, rights = merge_adjacent(np.frombuffer(raw, np.uint32), found, ids)
-                own = codes[: len(codes) - (LONGEST - length)]  # what begins later is counted in the next block
-                counts = np.bincount(own, minlength=len(lefts) + 1)[1:]
-                kept = codes.tobytes() if length < LONGEST else b""
-                yield pd.DataFrame([(block, lefts, rights, counts, kept)], columns=["block", "lefts", "rights", "counts", "codes"])
-
-    found = frequent.groupBy(F.col("block").alias("_block")).agg(F.collect_list(F.struct("number", "id")).alias("_found"))
-    joined = relation.select("block", "codes").join(found, F.col("block") == F.col("_block"))
-    return joined.select("block", "codes", F.col("_found.number").alias("found"), F.col("_found.id").alias("ids")).mapInPandas(
-        extend, PHRASES
+            for lang, block, raw, numbers, ids in batch.itertuples(index=False):
+                codes, lefts, rights = merge_adjacent(np.frombuffer(raw, np.uint32), numbers, ids)
+                hashes = mixed(mixed(lefts.astype(np.uint64)) + rights.astype(np.uint64))
+                own = len(codes) - (LONGEST - length)  # what begins later is counted in the next block
+                yield _block_rows(lang, block, codes, own, (hashes % np.uint64(buckets)).astype(np.int64), lefts, rights)
+
+    found = groups.where("block IS NOT NULL").groupBy(F.col("block").alias("_block")).agg(
+        F.flatten(F.collect_list("numbers")).alias("found"), F.flatten(F.collect_list("ids")).alias("ids")
     )
+    joined = relation.where("bucket < 0").select("lang", "block", "codes").join(found, F.col("block") == F.col("_block"))
+    return joined.drop("_block").mapInPandas(extend, _RELATION.format(key="long"))
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def frequent_groups(relation: DataFrame, least: int) -> DataFrame:
+    """Counts each phrase over all blocks and gives those with ``least`` occurrences an id within their language.
 
+    Returns, for each block and bucket, the numbers and ids of its frequent phrases, and
+    for each bucket a row without block that has the phrases themselves and their counts.
+    """
 
-def _numbered(relation: DataFrame, *columns: str) -> DataFrame:
-    """A row for each distinct phrase of each block: number in the block, count, and ``columns`` without their last letter."""
-    names = [*columns, "counts"]
-    kept = [c for c in ("block", "lang") if c in relation.columns]
-    rows = relation.select(*kept, F.posexplode(F.arrays_zip(*names)).alias("_at", "_of"))
-    return rows.select(*kept, (F.col("_at") + 1).alias("number"), *[F.col(f"_of.{c}").alias(c[:-1]) for c in names])
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        keys = {c: np.concatenate(rows[c].to_list()) for c in ("lefts", "rights") if rows[c].notna().all()}
+        group = pd.DataFrame(keys).groupby(list(keys), sort=False).ngroup().to_numpy()
+        totals = np.bincount(group, np.concatenate(rows["counts"].to_list())).astype(np.int64)
+        frequent = np.flatnonzero(totals >= least)
+        ids = np.full(len(totals), -1)
+        ids[frequent] = (int(key[1]) << 32) + np.arange(len(frequent))
+        out = []
+        ends = np.cumsum(rows["numbers"].map(len))
+        for block, numbers, own in zip(rows["block"], rows["numbers"], np.split(ids[group], ends[:-1]), strict=True):
+            if (kept := own >= 0).any():
+                out.append((key[0], block, numbers[kept], own[kept], None, None, None))
+        examples = np.zeros(len(totals), np.int64)
+        examples[group] = np.arange(len(group))
+        lefts, rights = (keys[c][examples[frequent]] if c in keys else None for c in ("lefts", "rights"))
+        out.append((key[0], None, None, ids[frequent], lefts, rights, totals[frequent]))
+        found = pd.DataFrame(out, columns=["lang", "block", "numbers", "ids", "lefts", "rights", "counts"])
+        return found.astype({"block": "Int64"})
+
+    schema = _GROUPS.format(key=relation.schema["lefts"].dataType.elementType.simpleString())
+    return durable(relation.where("bucket >= 0").groupBy("lang", "bucket").applyInPandas(count, schema.replace("bigint", "long")))
 
 
-def _frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Phrases with ``least`` occurrences or more, and an id for each."""
-    counts = rows.groupBy(*keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    return durable(counts.withColumn("id", F.monotonically_increasing_id()))
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _joined_phrases(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+def _phrases(groups: DataFrame, shorter: DataFrame | None) -> DataFrame:
     """Frequent phrases with their text and the counts of all phrases that they begin or end with, by length."""
+    entries = F.arrays_zip("ids", "counts", "lefts", *([] if shorter is None else ["rights"]))
+    found = groups.where("block IS NULL").select("lang", F.inline(entries)).withColumnsRenamed({"ids": "id", "counts": "a"})
+    if shorter is None:
+        none, word = F.array().cast("array<bigint>"), F.col("lefts")
+        return found.select("lang", "id", "a", word.alias("phrase"), word.alias("last"), none.alias("begins"), none.alias("ends"))
     left = shorter.select(
-        F.col("id").alias("left"), "lang", F.col("phrase").alias("_first"), F.array_append("begins", F.col("a")).alias("begins")
+        "lang", F.col("id").alias("lefts"), F.col("phrase").alias("_first"), F.array_append("begins", F.col("a")).alias("begins")
     )
-    right = shorter.select(F.col("id").alias("right"), "last", F.array_append("ends", F.col("a")).alias("ends"))
+    right = shorter.select("lang", F.col("id").alias("rights"), "last", F.array_append("ends", F.col("a")).alias("ends"))
     return durable(
-        counts.join(left, "left").join(right, "right").select(
-            "id", "lang", F.concat_ws(" ", "_first", "last").alias("phrase"), "last", "a", "begins", "ends", "left", "right"
+        found.join(left, ["lang", "lefts"]).join(right, ["lang", "rights"]).select(
+            "lang", "id", "a", F.concat_ws(" ", "_first", "last").alias("phrase"), "last", "begins", "ends", "lefts", "rights"
         )
     )
 
@@ -188,31 +227,27 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     the language) and score. Equal rows count as often as they come. No rows, or no frequent
     phrases, give no rows.
     """
-    spark: SparkSession = docs.sparkSession
-    folder = run_dir(spark, "phrases")
-    relation = _stored(word_occurrences(docs), os.path.join(folder, "1"))
-    sizes = relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("words"))
-    sizes = lookup(sizes.groupBy("lang").agg(F.sum("words").alias("n")))
-
-    rows, keys = _numbered(relation, "words"), ["lang", "word"]
-    counts = _frequent(rows, keys, least)
-    none = F.array().cast("array<long>")
-    phrases = [counts.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", none.alias("begins"), none.alias("ends"))]
+    folder = run_dir(docs.sparkSession, "phrases")
+    # The texts of one task bring about one bucket of distinct words; later, the number of occurrences is known.
+    relation = _stored(word_occurrences(docs, max(docs.rdd.getNumPartitions(), 1)), os.path.join(folder, "1"))
+    sizes = lookup(relation.where("bucket < 0").groupBy("lang").agg(F.sum(F.col("counts")[0]).alias("n")))
+    groups = frequent_groups(relation, least)
+    phrases = [_phrases(groups, None)]
     for length in range(2, LONGEST + 1):
-        going_on = rows.join(lookup(counts.select(*keys, "id")), keys).select("block", "number", "id")
-        relation = _stored(longer_occurrences(relation, going_on, length), os.path.join(folder, str(length)))
-        rows, keys = _numbered(relation, "lefts", "rights"), ["left", "right"]
-        counts = _frequent(rows, keys, least)
-        phrases.append(_joined_phrases(counts, phrases[-1]))
+        buckets = math.ceil((phrases[-1].agg(F.sum("a")).first()[0] or 1) / BUCKET_ENTRIES)
+        longer = longer_occurrences(relation, groups, length, buckets)
+        relation = _stored(longer if length < LONGEST else longer.where("bucket >= 0"), os.path.join(folder, str(length)))
+        groups = frequent_groups(relation, least)
+        phrases.append(_phrases(groups, phrases[-1]))
 
     scored = None
     for length, found in enumerate(phrases[1:], 2):
         if length < LONGEST:
             longer = phrases[length]
-            holders = longer.select(F.explode(F.array("left", "right")).alias("_held"), F.col("a").alias("_longer"))
-            most = holders.groupBy("_held").agg(F.max("_longer").alias("_longer"))
+            holders = longer.select("lang", F.explode(F.array("lefts", "rights")).alias("id"), F.col("a").alias("_longer"))
+            most = holders.groupBy("lang", "id").agg(F.max("_longer").alias("_longer"))
             kept = F.col("_longer").isNull() | (100 * F.col("_longer") < ABSORBED * F.col("a"))
-            found = found.join(most, F.col("id") == F.col("_held"), "left").where(kept)
+            found = found.join(most, ["lang", "id"], "left").where(kept)
         found = found.select("lang", "phrase", "a", _weakest_cut(length).alias("_cut"))
         scored = found if scored is None else scored.unionAll(found)
     best = Window.partitionBy("lang").orderBy(F.col("_cut.score").desc(), F.col("a").desc(), F.col("phrase"))
