@@ -5,8 +5,8 @@ are numbers there, in blocks of bounded length. A relation is merge-joined with
 the piece and the adjacent position, which turns two phrases that overlap in all but one
 word into a longer one. The longer phrases are counted by group over the whole corpus, and
 a semi-join leaves only frequent ones in the relation before it is extended again. The
-distinct phrases of a block travel to their groups in arrays, so a phrase costs one entry a
-block, however common it is.
+distinct phrases of a block travel to their groups in packed arrays, so a phrase costs a few
+bytes a block, however common it is.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,9 +48,17 @@ _BETWEEN_WORDS = re.compile(rb"[ \n]")
 #: About so many phrases of blocks are counted by one task at a time.
 BUCKET_ENTRIES = 1 << 20
 
-_RELATION = """lang string, block long, bucket int, codes binary, numbers array<int>, lefts array<{key}>, rights array<long>,
-    counts array<long>"""
-_GROUPS = "lang string, block long, numbers array<int>, ids array<long>, lefts array<{key}>, rights array<long>, counts array<long>"
+_RELATION = "lang string, block long, bucket int, words long, codes binary, numbers binary, lefts binary, rights binary, counts binary"
+_GROUPS = "lang string, block long, numbers binary, ids binary, id array<long>, left array<{key}>, right array<long>, a array<long>"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: all lowest bytes come first, then all second ones, which compresses well."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(raw: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0]
 
 
 def piece_words(text: bytes | None) -> Iterator[list[bytes]]:
@@ -67,28 +76,31 @@ def _block_rows(
 ) -> pd.DataFrame:
     """A block of a relation: a row with the number of the phrase at each position, and rows of its distinct phrases by bucket.
 
-    Phrases have numbers from 1 and are counted over the block's ``own`` positions.
+    Phrases have numbers from 1 and are counted over the block's ``own`` positions. A
+    single word is its own left side.
     """
     counts = np.bincount(codes[:own], minlength=len(lefts) + 1)[1:]
     order = np.argsort(buckets, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(order) else []
-    rows = [(lang, block, -1, codes.tobytes(), None, None, None, [counts.sum()])]
-    rows += [
-        (lang, block, buckets[part[0]], None, part + 1, lefts[part], None if rights is None else rights[part], counts[part])
-        for part in parts
-    ]
-    return pd.DataFrame(rows, columns=["lang", "block", "bucket", "codes", "numbers", "lefts", "rights", "counts"])
+    rows = [(lang, block, -1, counts.sum(), pack(codes), None, None, None, None)]
+    for part in parts:
+        if rights is None:
+            sides = zstandard.compress(b"\n".join(lefts[part].tolist()), 1), None
+        else:
+            sides = pack(lefts[part]), pack(rights[part])
+        rows.append((lang, block, buckets[part[0]], None, None, pack(part + 1), *sides, pack(counts[part])))
+    columns = ["lang", "block", "bucket", "words", "codes", "numbers", "lefts", "rights", "counts"]
+    return pd.DataFrame(rows, columns=columns).astype({"words": "Int64"})
 
 
 def _word_block(lang: str, block: int, words: list[bytes], buckets: int) -> pd.DataFrame:
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[_PIECE_END] = 0
-    codes = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
+    codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     distinct = list(numbers)[1:]
     hashes = np.fromiter(map(crc32, distinct), np.int64, len(distinct))
-    texts = np.array([w.decode("utf-8", "replace") for w in distinct], object)
-    return _block_rows(lang, block, codes, len(codes) - _AHEAD, hashes % buckets, texts, None)
+    return _block_rows(lang, block, codes, len(codes) - _AHEAD, hashes % buckets, np.array(distinct, object), None)
 
 
 def word_occurrences(docs: DataFrame, buckets: int) -> DataFrame:
@@ -116,7 +128,7 @@ def word_occurrences(docs: DataFrame, buckets: int) -> DataFrame:
             yield _word_block(lang, block := block + 1, words + [_PIECE_END] * _AHEAD, buckets)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
-    return texts.mapInPandas(blocks, _RELATION.format(key="string"))
+    return texts.mapInPandas(blocks, _RELATION)
 
 
 def merge_adjacent(codes: np.ndarray, found: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,12 +138,12 @@ def merge_adjacent(codes: np.ndarray, found: np.ndarray, ids: np.ndarray) -> tup
     ``ids`` the corpus-wide ids of those phrases, numbered ``found``, that are frequent.
     Returns the new numbers, and for each of them the ids of the phrases joined.
     """
-    renumbered = np.zeros(max(int(codes.max(initial=0)), int(found.max(initial=0))) + 1, np.uint64)
+    renumbered = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
     renumbered[found] = np.arange(1, len(found) + 1)
     here = renumbered[codes]
     both = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
     pairs, numbers = np.unique(here[both] << np.uint64(32) | here[both + 1], return_inverse=True)
-    joined = np.zeros(len(codes) - 1, np.uint32)
+    joined = np.zeros(len(codes) - 1, np.int64)
     joined[both] = numbers + 1
     return joined, ids[(pairs >> np.uint64(32)).astype(np.int64) - 1], ids[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1]
 
@@ -142,19 +154,20 @@ def longer_occurrences(relation: DataFrame, groups: DataFrame, length: int, buck
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, block, raw, numbers, ids in batch.itertuples(index=False):
-                codes, lefts, rights = merge_adjacent(np.frombuffer(raw, np.uint32), numbers, ids)
+                found, known = (np.concatenate([unpack(x) for x in parts]) for parts in (numbers, ids))
+                codes, lefts, rights = merge_adjacent(unpack(raw), found, known)
                 hashes = mixed(mixed(lefts.astype(np.uint64)) + rights.astype(np.uint64))
                 own = len(codes) - (LONGEST - length)  # what begins later is counted in the next block
                 yield _block_rows(lang, block, codes, own, (hashes % np.uint64(buckets)).astype(np.int64), lefts, rights)
 
     found = groups.where("block IS NOT NULL").groupBy(F.col("block").alias("_block")).agg(
-        F.flatten(F.collect_list("numbers")).alias("found"), F.flatten(F.collect_list("ids")).alias("ids")
+        F.collect_list("numbers").alias("found"), F.collect_list("ids").alias("ids")
     )
     joined = relation.where("bucket < 0").select("lang", "block", "codes").join(found, F.col("block") == F.col("_block"))
-    return joined.drop("_block").mapInPandas(extend, _RELATION.format(key="long"))
+    return joined.drop("_block").mapInPandas(extend, _RELATION)
 
 
-def frequent_groups(relation: DataFrame, least: int) -> DataFrame:
+def frequent_groups(relation: DataFrame, least: int, single_words: bool) -> DataFrame:
     """Counts each phrase over all blocks and gives those with ``least`` occurrences an id within their language.
 
     Returns, for each block and bucket, the numbers and ids of its frequent phrases, and
@@ -162,26 +175,31 @@ def frequent_groups(relation: DataFrame, least: int) -> DataFrame:
     """
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = {c: np.concatenate(rows[c].to_list()) for c in ("lefts", "rights") if rows[c].notna().all()}
-        group = pd.DataFrame(keys).groupby(list(keys), sort=False).ngroup().to_numpy()
-        totals = np.bincount(group, np.concatenate(rows["counts"].to_list())).astype(np.int64)
+        numbers = [unpack(x) for x in rows["numbers"]]
+        if single_words:
+            sides = {"left": np.array([w for x in rows["lefts"] for w in zstandard.decompress(x).split(b"\n")], object)}
+        else:
+            sides = {c: np.concatenate([unpack(x) for x in rows[f"{c}s"]]) for c in ("left", "right")}
+        group = pd.DataFrame(sides).groupby(list(sides), sort=False).ngroup().to_numpy()
+        totals = np.bincount(group, np.concatenate([unpack(x) for x in rows["counts"]])).astype(np.int64)
         frequent = np.flatnonzero(totals >= least)
         ids = np.full(len(totals), -1)
         ids[frequent] = (int(key[1]) << 32) + np.arange(len(frequent))
         out = []
-        ends = np.cumsum(rows["numbers"].map(len))
-        for block, numbers, own in zip(rows["block"], rows["numbers"], np.split(ids[group], ends[:-1]), strict=True):
-            if (kept := own >= 0).any():
-                out.append((key[0], block, numbers[kept], own[kept], None, None, None))
+        ends = np.cumsum([len(x) for x in numbers])
+        for block, own, known in zip(rows["block"], numbers, np.split(ids[group], ends[:-1]), strict=True):
+            if (kept := known >= 0).any():
+                out.append((key[0], block, pack(own[kept]), pack(known[kept]), None, None, None, None))
         examples = np.zeros(len(totals), np.int64)
         examples[group] = np.arange(len(group))
-        lefts, rights = (keys[c][examples[frequent]] if c in keys else None for c in ("lefts", "rights"))
-        out.append((key[0], None, None, ids[frequent], lefts, rights, totals[frequent]))
-        found = pd.DataFrame(out, columns=["lang", "block", "numbers", "ids", "lefts", "rights", "counts"])
+        left, right = (sides[c][examples[frequent]] if c in sides else None for c in ("left", "right"))
+        left = [w.decode("utf-8", "replace") for w in left] if single_words else left
+        out.append((key[0], None, None, None, ids[frequent], left, right, totals[frequent]))
+        found = pd.DataFrame(out, columns=["lang", "block", "numbers", "ids", "id", "left", "right", "a"])
         return found.astype({"block": "Int64"})
 
-    schema = _GROUPS.format(key=relation.schema["lefts"].dataType.elementType.simpleString())
-    return durable(relation.where("bucket >= 0").groupBy("lang", "bucket").applyInPandas(count, schema.replace("bigint", "long")))
+    schema = _GROUPS.format(key="string" if single_words else "long")
+    return durable(relation.where("bucket >= 0").groupBy("lang", "bucket").applyInPandas(count, schema))
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -191,18 +209,18 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 def _phrases(groups: DataFrame, shorter: DataFrame | None) -> DataFrame:
     """Frequent phrases with their text and the counts of all phrases that they begin or end with, by length."""
-    entries = F.arrays_zip("ids", "counts", "lefts", *([] if shorter is None else ["rights"]))
-    found = groups.where("block IS NULL").select("lang", F.inline(entries)).withColumnsRenamed({"ids": "id", "counts": "a"})
+    entries = F.arrays_zip("id", "a", "left", *([] if shorter is None else ["right"]))
+    found = groups.where("block IS NULL").select("lang", F.inline(entries))
     if shorter is None:
-        none, word = F.array().cast("array<bigint>"), F.col("lefts")
+        none, word = F.array().cast("array<bigint>"), F.col("left")
         return found.select("lang", "id", "a", word.alias("phrase"), word.alias("last"), none.alias("begins"), none.alias("ends"))
     left = shorter.select(
-        "lang", F.col("id").alias("lefts"), F.col("phrase").alias("_first"), F.array_append("begins", F.col("a")).alias("begins")
+        "lang", F.col("id").alias("left"), F.col("phrase").alias("_first"), F.array_append("begins", F.col("a")).alias("begins")
     )
-    right = shorter.select("lang", F.col("id").alias("rights"), "last", F.array_append("ends", F.col("a")).alias("ends"))
+    right = shorter.select("lang", F.col("id").alias("right"), "last", F.array_append("ends", F.col("a")).alias("ends"))
     return durable(
-        found.join(left, ["lang", "lefts"]).join(right, ["lang", "rights"]).select(
-            "lang", "id", "a", F.concat_ws(" ", "_first", "last").alias("phrase"), "last", "begins", "ends", "lefts", "rights"
+        found.join(left, ["lang", "left"]).join(right, ["lang", "right"]).select(
+            "lang", "id", "a", F.concat_ws(" ", "_first", "last").alias("phrase"), "last", "begins", "ends", "left", "right"
         )
     )
 
@@ -230,21 +248,21 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     folder = run_dir(docs.sparkSession, "phrases")
     # The texts of one task bring about one bucket of distinct words; later, the number of occurrences is known.
     relation = _stored(word_occurrences(docs, max(docs.rdd.getNumPartitions(), 1)), os.path.join(folder, "1"))
-    sizes = lookup(relation.where("bucket < 0").groupBy("lang").agg(F.sum(F.col("counts")[0]).alias("n")))
-    groups = frequent_groups(relation, least)
+    sizes = lookup(relation.where("bucket < 0").groupBy("lang").agg(F.sum("words").alias("n")))
+    groups = frequent_groups(relation, least, single_words=True)
     phrases = [_phrases(groups, None)]
     for length in range(2, LONGEST + 1):
         buckets = math.ceil((phrases[-1].agg(F.sum("a")).first()[0] or 1) / BUCKET_ENTRIES)
         longer = longer_occurrences(relation, groups, length, buckets)
         relation = _stored(longer if length < LONGEST else longer.where("bucket >= 0"), os.path.join(folder, str(length)))
-        groups = frequent_groups(relation, least)
+        groups = frequent_groups(relation, least, single_words=False)
         phrases.append(_phrases(groups, phrases[-1]))
 
     scored = None
     for length, found in enumerate(phrases[1:], 2):
         if length < LONGEST:
             longer = phrases[length]
-            holders = longer.select("lang", F.explode(F.array("lefts", "rights")).alias("id"), F.col("a").alias("_longer"))
+            holders = longer.select("lang", F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("_longer"))
             most = holders.groupBy("lang", "id").agg(F.max("_longer").alias("_longer"))
             kept = F.col("_longer").isNull() | (100 * F.col("_longer") < ABSORBED * F.col("a"))
             found = found.join(most, ["lang", "id"], "left").where(kept)

@@ -84,11 +84,16 @@ def test_phrases_equal_brute_force(docs, rows, none, monkeypatch, block, top):
 
 
 def test_adjacent_positions_are_joined():
-    codes = np.array([1, 2, 0, 1, 2, 3], np.uint32)
+    codes = np.array([1, 2, 0, 1, 2, 3])
     joined, lefts, rights = collocations.merge_adjacent(codes, np.array([2, 1]), np.array([70, 80]))
     assert joined.tolist() == [1, 0, 0, 1, 0] and lefts.tolist() == [80] and rights.tolist() == [70]
 
 
+@pytest.mark.parametrize("numbers", [[], [0], [1, 256, 2**40, 3, -1]])
+def test_packed_numbers_come_back(numbers):
+    assert collocations.unpack(collocations.pack(np.array(numbers, np.int64))).tolist() == numbers
+
+
 def test_best_fit_by_hand():
     bins, places = best_fit.best_fit(np.array([2, 6, 5, 4, 3]), 10)
     assert bins.tolist() == [1, 0, 1, 0, 1] and places.tolist() == [8, 0, 0, 6, 5]
