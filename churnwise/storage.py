@@ -72,3 +72,11 @@ def content_key(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_path(spark, path)
     files = fs.listStatus(p) if fs.exists(p) else []
     return repr(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def discard(spark: SparkSession, made: str) -> None:
+    """Removes the folder ``made``, which the caller wrote itself under its own ``run_dir``."""
+    fs, p = _hadoop_path(spark, made)
+    if not made.startswith(os.path.join(shared_dir(spark), "runs") + os.sep):
+        raise ValueError(f"{made} is not the folder of a run")
+    fs.delete(p, True)
