@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.common import durable, lookup
 from churnwise.llm.words import mixed
-from churnwise.storage import run_dir
+from churnwise.storage import discard, run_dir
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -36,7 +36,7 @@ ABSORBED = 80
 TOP = 2000
 
 #: Words of a block; the next ones follow it, so that phrases across its end are found.
-BLOCK_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 20
 _AHEAD = LONGEST - 1
 
 _PIECE_END = b"\n"
@@ -54,7 +54,7 @@ _GROUPS = "lang string, block long, numbers binary, ids binary, id array<long>,
 
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers in few bytes: all lowest bytes come first, then all second ones, which compresses well."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 5)
 
 
 def unpack(raw: bytes) -> np.ndarray:
@@ -88,7 +88,7 @@ def _block_rows(
             sides = zstandard.compress(b"\n".join(lefts[part].tolist()), 1), None
         else:
             sides = pack(lefts[part]), pack(rights[part])
-        rows.append((lang, block, buckets[part[0]], None, None, pack(part + 1), *sides, pack(counts[part])))
+        rows.append((lang, block, buckets[part[0]], None, None, pack(np.diff(part, prepend=-1)), *sides, pack(counts[part])))
     columns = ["lang", "block", "bucket", "words", "codes", "numbers", "lefts", "rights", "counts"]
     return pd.DataFrame(rows, columns=columns).astype({"words": "Int64"})
 
@@ -119,7 +119,7 @@ def word_occurrences(docs: DataFrame, buckets: int) -> DataFrame:
                         yield _word_block(lang, block := block + 1, words[: BLOCK_WORDS + _AHEAD], buckets)
                         del words[:BLOCK_WORDS]
                         total -= BLOCK_WORDS
-                if total > 4 * BLOCK_WORDS:  # many languages at once
+                if total > 3 * BLOCK_WORDS:  # many languages at once
                     for other, rest in held.items():
                         yield _word_block(other, block := block + 1, rest + [_PIECE_END] * _AHEAD, buckets)
                     held.clear()
@@ -175,7 +175,7 @@ def frequent_groups(relation: DataFrame, least: int, single_words: bool) -> Data
     """
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        numbers = [unpack(x) for x in rows["numbers"]]
+        numbers = [np.cumsum(unpack(x)) for x in rows["numbers"]]  # stored as steps
         if single_words:
             sides = {"left": np.array([w for x in rows["lefts"] for w in zstandard.decompress(x).split(b"\n")], object)}
         else:
@@ -250,13 +250,15 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     relation = _stored(word_occurrences(docs, max(docs.rdd.getNumPartitions(), 1)), os.path.join(folder, "1"))
     sizes = lookup(relation.where("bucket < 0").groupBy("lang").agg(F.sum("words").alias("n")))
     groups = frequent_groups(relation, least, single_words=True)
-    phrases = [_phrases(groups, None)]
+    phrases = [durable(_phrases(groups, None))]
     for length in range(2, LONGEST + 1):
         buckets = math.ceil((phrases[-1].agg(F.sum("a")).first()[0] or 1) / BUCKET_ENTRIES)
         longer = longer_occurrences(relation, groups, length, buckets)
         relation = _stored(longer if length < LONGEST else longer.where("bucket >= 0"), os.path.join(folder, str(length)))
+        discard(docs.sparkSession, os.path.join(folder, str(length - 1)))  # all that follows comes from the longer phrases
         groups = frequent_groups(relation, least, single_words=False)
         phrases.append(_phrases(groups, phrases[-1]))
+    discard(docs.sparkSession, folder)
 
     scored = None
     for length, found in enumerate(phrases[1:], 2):
