@@ -160,3 +160,35 @@ def consecutive_pairs(
         *[F.col(f"_first.{v}").alias(v) for v in values],
     )
     return within.unionByName(across)
+
+
+def split_by_order(df: DataFrame, key: str, order: Sequence[str], ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df`` in ranges of ``key`` and ``order`` (column ``_range``), and the keys that lie in several ranges.
+
+    A window over key and range then never holds all rows of a busy key. Such a key is the
+    last one of a range and the first of the next, so there are fewer of them than ranges,
+    and what they need from other ranges fits into a broadcast table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ends = ranged.groupBy("_range").agg(F.min(key).alias(key), F.max(key).alias("_last"))
+    before = ends.withColumn("_before", F.lag("_last").over(Window.orderBy("_range")))
+    return ranged, before.where(F.col(key) == F.col("_before")).select(key).distinct().checkpoint()
+
+
+def carried_forward(df: DataFrame, key: str, order: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
+    """``df`` with each null ``value`` replaced by the last one before it within ``key``, in the order of ``order``."""
+    ranged, spanning = split_by_order(df, key, order, ranges)
+    so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    known = ranged.where(F.col(value).isNotNull()).join(F.broadcast(spanning), key, "left_semi")
+    last = known.groupBy(key, "_range").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    # Ranges without a value need one as well, so every range of these keys is listed.
+    listed = ranged.join(F.broadcast(spanning), key, "left_semi").select(key, "_range").distinct().join(last, [key, "_range"], "left")
+    carried = listed.select(
+        F.col(key).alias("_key"), F.col("_range").alias("_of_range"), F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+    )
+    filled = ranged.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    joined = filled.join(F.broadcast(carried), (F.col(key) == F.col("_key")) & (F.col("_range") == F.col("_of_range")), "left")
+    return joined.withColumn(value, F.coalesce(value, "_carried")).select(df.columns)

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import features as fx
 from churnwise.operators import profiles
+from churnwise.operators.features import engineer_features
+from churnwise.operators.profiles import with_normalized_category
 from churnwise.operators.quality import utc_date
 from churnwise.operators.snapshots import with_first_purchase
-from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, records, round_half_up_sql
+from churnwise.operators.subgroups import high_churn_groups
+from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, labeled, records, round_half_up_sql
 from churnwise.schema import CUSTOMER_COLUMNS, MEASURE_COLUMNS
 from churnwise.storage import run_dir
 
@@ -302,3 +305,16 @@ SELECT date_trunc('month', first_purchase)::DATE AS cohort_month,
        date_trunc('month', (updated_at AT TIME ZONE 'UTC'))::DATE AS snapshot_month, {_counts_sql()}
 FROM current_snapshots JOIN first_purchases USING (customer_id) GROUP BY 1, 2
 """
+
+
+#: Columns whose values make up the traits of a customer, in the order in which a group lists them.
+TRAITS = [
+    "category", "gender", "device", "payment_method", "is_member", "discount_used", "is_high_spender", "is_inactive",
+    "is_low_rating", "is_frequent_buyer", "is_high_returner",
+]
+
+
+def churn_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of two or three customer traits with unusually high churn."""
+    customers = engineer_features(with_normalized_category(labeled(spark, data_dir)))
+    return high_churn_groups(customers, TRAITS)
