@@ -2,9 +2,14 @@
 
 Each source gets a target number of words. A source whose target exceeds its size
 first takes every document a whole number of times; what is left of the target is a
-sample without replacement. Its order is the Pareto order: a document's random odds
-divided by its odds of inclusion, smallest first. The sample ends where its words
-reach the target, so its size is fixed, unlike that of independent draws.
+sample without replacement, in which documents have odds of their own. Long documents
+are moved towards the nearer whole number of copies: they are sampled less often where
+less than half of the source is wanted once more, and more often elsewhere. So the words
+of a sample depend less on a few long documents. The sample's order is the Pareto order: a
+document's random odds divided by its odds of inclusion, smallest first. It ends where its
+words come nearest to the target, so its size is fixed, unlike that of independent draws.
+What is then missing or too much, less than the document at the end, is evened out by one
+document of about that length, taken or left against the order.
 
 The random numbers come from hashes of the rows: reruns agree, and the whole mix is
 one small row of limits for each source, applied to the documents in a single pass.
@@ -21,7 +26,10 @@ from churnwise.llm.common import WORD, durable, lookup, uniform
 
 SEED = 20_240
 
-#: Ranges of the random number in which words are summed before the exact cut is sought in one of them.
+#: A document of so many words lies half-way between the shortest and the longest in what its length changes.
+MIDDLE_WORDS = 300
+
+#: Ranges of the Pareto order in which words are summed before the exact cut is sought in one of them.
 RANGES = 4096
 
 
@@ -57,34 +65,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     return held.select("source", "source_size", F.least("_cap", level * F.col("_weight")).alias("target"))
 
 
-def _pareto_order(random: Column, inclusion: Column) -> Column:
-    """Null for a source from which nothing is sampled."""
-    return F.try_divide(random / (1 - random), inclusion / (1 - inclusion))
+def _length_share(size: Column) -> Column:
+    """From 0 for an empty document towards 1 for a very long one."""
+    return size / (size + MIDDLE_WORDS)
+
+
+def inclusion(size: Column, wanted: Column, mean_share: Column) -> Column:
+    """A document's chance to be in the sample, between 0 and 1.
+
+    ``wanted`` is the share of the source's words that the sample takes and ``mean_share``
+    the mean length share of its words, so the chances times the sizes add up to the target.
+    """
+    shorter = mean_share - _length_share(size)
+    return wanted + wanted * (1 - wanted) * F.when(wanted < 0.5, shorter).otherwise(-shorter)
+
+
+def _place() -> Column:
+    """A document's place in the Pareto order, between 0 and 1; null for a source from which nothing is sampled."""
+    chance = inclusion(F.col("size"), F.col("wanted"), F.col("mean_share"))
+    order = F.try_divide(F.col("random") / (1 - F.col("random")), chance / (1 - chance))
+    return F.when((F.col("size") > 0) & (F.col("wanted") > 0), order / (1 + order))
 
 
 def mixing_limits(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
     """What each source takes: ``copies`` of all its documents, and those up to ``cut`` in Pareto order once more.
 
-    ``rows`` has source, size and random. ``extra`` is the random number of the one
-    document beyond the cut whose size fits best into what is then left of the target.
+    ``rows`` has source, size and random. ``exception`` is the random number of the one
+    document that is taken beyond the cut, or left before it.
     """
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
+    sizes = rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * _length_share(F.col("size"))).alias("_shares")
+    ).checkpoint()
+    targets = source_targets(sizes.drop("_shares"), weights, max_repeats)
     copies = F.when(F.col("source_size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(F.lit(0))
     rest = F.col("target") - F.col("copies") * F.col("source_size")
+    means = sizes.select(F.col("source").alias("_s"), F.coalesce(F.try_divide("_shares", "source_size"), F.lit(0.0)).alias("mean_share"))
     shares = lookup(
-        targets.withColumn("copies", copies.cast("int")).select(
+        targets.withColumn("copies", copies.cast("int")).join(means, F.col("source").eqNullSafe(F.col("_s"))).select(
             F.col("source").alias("_source"), "source_size", "target", "copies", rest.alias("_rest"),
-            F.coalesce(F.try_divide(rest, F.col("source_size")), F.lit(0.0)).alias("inclusion"),
+            F.coalesce(F.try_divide(rest, F.col("source_size")), F.lit(0.0)).alias("wanted"), "mean_share",
         )
     )
     same = F.col("source").eqNullSafe(F.col("_source"))
     sampled = (
-        rows.where(F.col("size") > 0).join(shares, same).where(F.col("_rest") > 0)
-        .select("source", "size", "random", "_rest", "inclusion", F.floor(F.col("random") * RANGES).alias("_range"))
+        rows.join(shares, same).withColumn("_place", _place()).where(F.col("_place").isNotNull())
+        .select("source", "size", "random", "_rest", "_place", F.floor(F.col("_place") * RANGES).alias("_range"))
     )
 
-    # The order within a source follows the random number, so sums over its ranges find the range of the cut ...
+    # Sums over ranges of the order find the range in which the target is reached ...
     in_order = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sampled.groupBy("source", "_range").agg(F.sum("size").alias("_words"), F.first("_rest").alias("_rest"))
     before = ranges.withColumn("_before", F.coalesce(F.sum("_words").over(in_order), F.lit(0)))
@@ -92,38 +120,31 @@ def mixing_limits(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rep
         before.where((F.col("_before") <= F.col("_rest")) & (F.col("_before") + F.col("_words") > F.col("_rest")))
         .select(F.col("source").alias("_source"), F.col("_range").alias("_cut_range"), "_before")
     )
-    # ... and only that range, one of thousands, is put in order.
-    running = Window.partitionBy("source").orderBy("_order", "size")
-    near = sampled.join(cut_ranges, same & (F.col("_range") == F.col("_cut_range"))).withColumn(
-        "_order", _pareto_order(F.col("random"), F.col("inclusion"))
+    # ... and only that range, one of thousands, is put in order. Equal rows have one place and go together.
+    reached = F.col("_before") + F.sum("size").over(Window.partitionBy("source").orderBy("_place"))
+    near = sampled.join(cut_ranges, same & (F.col("_range") == F.col("_cut_range"))).withColumn("_gap", F.col("_rest") - reached)
+    nearest = near.groupBy("source").agg(
+        F.min(F.struct(F.abs("_gap").alias("miss"), "_place", "_gap")).alias("_best"),
+        F.first(F.col("_rest") - F.col("_before")).alias("_gap_without"),
+        F.first("_range").alias("_range"),
     )
-    taken = near.withColumn("_taken", F.col("_before") + F.sum("size").over(running)).where(
-        F.col("_taken") <= F.col("_rest")
+    at_start = F.col("_gap_without") <= F.col("_best.miss")
+    cuts = lookup(nearest.select(
+        F.col("source").alias("_c"),
+        # Nothing in the range may be nearest, and then the cut lies just below it.
+        F.when(at_start, F.col("_range") / RANGES - 1e-12).otherwise(F.col("_best._place")).alias("cut"),
+        F.when(at_start, F.col("_gap_without")).otherwise(F.col("_best._gap")).alias("_gap"),
+    ))
+    # Words are missing where the gap is positive, and a document beyond the cut can bring them.
+    movable = sampled.join(cuts, F.col("source").eqNullSafe(F.col("_c"))).where((F.col("_place") > F.col("cut")) == (F.col("_gap") > 0))
+    left_over = F.abs(F.col("size") - F.abs("_gap"))
+    moved = movable.where(left_over < F.abs("_gap")).groupBy(F.col("source").alias("_m")).agg(
+        F.min(F.struct(left_over.alias("left_over"), "random")).alias("_moved")
     )
-    last = taken.groupBy("source").agg(F.max("_order").alias("_order"), F.max("_taken").alias("_taken"))
-    cuts = lookup(
-        cut_ranges.join(last.withColumnRenamed("source", "_s"), F.col("_source").eqNullSafe(F.col("_s")), "left")
-        .select(
-            "_source",
-            # With no document of that range taken, the cut lies at its lower end.
-            F.coalesce("_order", F.lit(-1.0)).alias("_order"), "_cut_range",
-            F.coalesce("_taken", "_before").alias("_taken"),
-        )
-    )
-    order = _pareto_order(F.col("random"), F.col("inclusion"))
-    beyond = sampled.join(cuts, same).where(
-        (F.col("_range") > F.col("_cut_range")) | ((F.col("_range") == F.col("_cut_range")) & (order > F.col("_order")))
-    )
-    gap = F.col("_rest") - F.col("_taken")
-    miss = F.abs(F.col("size") - gap)
-    fills = beyond.where(miss < gap).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "random")).alias("_fill"))
     return (
-        shares.join(cuts.withColumnRenamed("_source", "_c"), F.col("_source").eqNullSafe(F.col("_c")), "left")
-        .join(fills, F.col("_source").eqNullSafe(F.col("source")), "left")
-        .select(
-            "_source", "source_size", "target", "copies", "inclusion", F.col("_order").alias("cut"),
-            F.col("_cut_range").alias("cut_range"), F.col("_fill.random").alias("extra"),
-        )
+        shares.join(cuts, F.col("_source").eqNullSafe(F.col("_c")), "left")
+        .join(moved, F.col("_source").eqNullSafe(F.col("_m")) & F.col("_c").eqNullSafe(F.col("_m")), "left")
+        .withColumn("exception", F.col("_moved.random")).drop("_c", "_m", "_gap", "_rest", "_moved")
     )
 
 
@@ -159,14 +180,9 @@ def with_randoms(docs: DataFrame) -> DataFrame:
 
 def apply_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
     """``rows`` with source_size, target, copies and taken by the limits of their source."""
-    place = F.floor(F.col("random") * RANGES)
-    sampled = (
-        (place < F.col("cut_range"))
-        | ((place == F.col("cut_range")) & (_pareto_order(F.col("random"), F.col("inclusion")) <= F.col("cut")))
-        | (F.col("random") == F.col("extra"))
-    )
-    once_more = F.when(F.coalesce(sampled, F.lit(False)) & (F.col("size") > 0), 1).otherwise(0)
     joined = rows.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
+    excepted = F.col("random").eqNullSafe(F.col("exception"))
+    once_more = F.when(F.coalesce(_place() <= F.col("cut"), F.lit(False)) != excepted, 1).otherwise(0)
     return joined.select(
         *[c for c in rows.columns if c != "random"], "source_size", "target", (F.col("copies") + once_more).alias("copies")
     ).withColumn("taken", F.col("copies") * F.col("size"))
