@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.operators.features import engineer_features
 from churnwise.operators.quality import MICROS_PER_DAY, distinct_records, utc_date, utc_hour
 from churnwise.operators.sequence import exact_percentiles
-from churnwise.operators.snapshots import latest_per_key
+from churnwise.operators.snapshots import current_snapshots, latest_per_key
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, records
 from churnwise.schema import RECORD_COLUMNS
 from churnwise.sources.tables import read_customer_signups, read_score_log, read_score_requests
-from churnwise.storage import run_dir
+from churnwise.storage import ensure_checkpoint_dir, run_dir
 
 # ---------------------------------------------------------------- customer value
 
@@ -62,21 +68,26 @@ FROM current_customers
 TENURE_MONTH_DAYS = 30
 
 
+def _tenures(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """tenure_month, churned and ``columns`` of customers with a known outcome that were last seen after their sign-up."""
+    seen = latest_per_key(
+        records(spark, data_dir).select("customer_id", "updated_at", "record_id", "churned", *columns),
+        columns=["updated_at", "churned", *columns],
+    ).where("churned IS NOT NULL")
+    starts = read_customer_signups(spark, data_dir).groupBy("customer_id").agg(F.min("signed_up_at").alias("start"))
+    tenure = F.unix_micros("updated_at") - F.unix_micros("start")
+    month = F.floor(tenure / (TENURE_MONTH_DAYS * MICROS_PER_DAY)).cast("int").alias("tenure_month")
+    return seen.join(starts, "customer_id").where(tenure >= 0).select(month, "churned", *columns)
+
+
+
 def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of customers retained by months of 30 days since their first sign-up (Kaplan-Meier).
 
     Customers with an unknown outcome, without a dated sign-up, or last seen before it are left out.
     """
-    seen = latest_per_key(
-        records(spark, data_dir).select("customer_id", "updated_at", "record_id", "churned"),
-        columns=["updated_at", "churned"],
-    ).where("churned IS NOT NULL")
-    starts = read_customer_signups(spark, data_dir).groupBy("customer_id").agg(F.min("signed_up_at").alias("start"))
-    tenure = F.unix_micros("updated_at") - F.unix_micros("start")
-    months = (
-        seen.join(starts, "customer_id").where(tenure >= 0)
-        .groupBy(F.floor(tenure / (TENURE_MONTH_DAYS * MICROS_PER_DAY)).cast("int").alias("tenure_month"))
-        .agg(F.count("*").alias("_customers"), F.count_if(F.col("churned") == 1).alias("churned"))
+    months = _tenures(spark, data_dir, []).groupBy("tenure_month").agg(
+        F.count("*").alias("_customers"), F.count_if(F.col("churned") == 1).alias("churned")
     )
     # One row for each month from here on, so windows over all of them are small.
     onwards = Window.orderBy("tenure_month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -99,6 +110,60 @@ SELECT tenure_month, at_risk, churned, product(1 - churned / at_risk) OVER (ORDE
 FROM risk
 """
 
+#: Traits that last, unlike what a customer buys.
+LASTING_TRAITS = ["age", "is_member", "gender", "device", "payment_method"]
+
+
+def churn_hazard_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lasting traits change the odds of churning within a month, among customers of equal tenure.
+
+    A logistic model over customer months in which every month has a level of its own.
+    Customers are counted by tenure and traits first, so the model is fitted on one row
+    for each month and combination of traits, however many customers there are.
+    """
+    ensure_checkpoint_dir(spark)
+    customers = _tenures(spark, data_dir, LASTING_TRAITS).dropna(subset=LASTING_TRAITS)
+    counts = customers.groupBy("tenure_month", *LASTING_TRAITS).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("churned") == 1).alias("churned")
+    ).checkpoint()
+
+    traits, unchurned = {"age": F.col("age") / 10, "is_member": F.col("is_member").cast("double")}, []
+    for column in ("gender", "device", "payment_method"):
+        values = counts.groupBy(column).agg(F.sum("customers").alias("n"), F.sum("churned").alias("churned"))
+        for row in values.orderBy(F.col("n").desc(), column).collect()[1:]:  # a few values; the first is compared with
+            if row["churned"]:
+                traits[f"{column}={row[column]}"] = (F.col(column) == row[column]).cast("double")
+            else:  # nothing is learned from customers who are certain to stay
+                unchurned.append((f"{column}={row[column]}", 0.0))
+                counts = counts.where(F.col(column) != row[column])
+
+    months = counts.select(
+        F.explode(F.sequence(F.lit(0), "tenure_month")).alias("month"), "customers",
+        F.when(F.col("month") == F.col("tenure_month"), F.col("churned")).otherwise(0).alias("churned"), *LASTING_TRAITS,
+    ).groupBy("month", *LASTING_TRAITS).agg(F.sum("customers").alias("at_risk"), F.sum("churned").alias("churned"))
+    # A month in which nobody or everybody churned fits any odds.
+    telling = months.groupBy("month").agg(F.sum("churned").alias("_churned"), F.sum("at_risk").alias("_at_risk")).where(
+        "_churned > 0 AND _churned < _at_risk"
+    )
+    names = [f"trait_{i}" for i in range(len(traits))]
+    rows = months.join(telling, "month").select(
+        F.col("month").cast("string").alias("month"), F.col("at_risk").cast("double").alias("at_risk"),
+        (F.col("churned") / F.col("at_risk")).alias("share"), *[c.alias(n) for n, c in zip(names, traits.values())],
+    ).checkpoint()
+    if rows.isEmpty():
+        return spark.createDataFrame([(t, None) for t in traits] + unchurned, "trait STRING, odds_ratio DOUBLE")
+    stages = [
+        StringIndexer(inputCol="month", outputCol="level"),
+        OneHotEncoder(inputCol="level", outputCol="levels"),
+        VectorAssembler(inputCols=[*names, "levels"], outputCol="inputs"),
+        GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="inputs", labelCol="share",
+                                    weightCol="at_risk", regParam=0.0, maxIter=100, tol=1e-10),
+    ]
+    weights = Pipeline(stages=stages).fit(rows).stages[-1].coefficients.toArray()
+    ratios = [(trait, math.exp(w)) for trait, w in zip(traits, weights)]
+    return spark.createDataFrame(ratios + unchurned, "trait STRING, odds_ratio DOUBLE")
+
+
 # ---------------------------------------------------------------- impossible values
 
 
@@ -194,3 +259,51 @@ SELECT request_hour, count(*) AS requests, count(delay) AS scored, avg(delay) /
        quantile_disc(delay, 0.95) / 1e6 AS p95_delay_seconds, max(delay) / 1e6 AS max_delay_seconds
 FROM delays GROUP BY 1
 """
+
+# ---------------------------------------------------------------- segments
+
+#: What customers of a segment have in common.
+SEGMENT_INPUTS = ["days_since_last_purchase", "total_past_purchases", "returns", "rating", "log_purchase"]
+
+
+def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, starts: int = 10,
+                      out_dir: str | None = None) -> DataFrame:
+    """Current customers grouped into ``segments`` of similar behaviour, by k-means on standardised inputs.
+
+    The closest grouping of several starts is taken. Customers with a missing input or an
+    impossible value have no segment. A profile of the segments (customers, means, churn
+    rate) is written to ``out_dir``/profile, the segments to ``out_dir``/customers.
+    """
+    out = out_dir or run_dir(spark, "customer_segments")
+    ensure_checkpoint_dir(spark)
+    known = ~F.coalesce(F.greatest(*_impossible().values()), F.lit(False))
+    for name in SEGMENT_INPUTS:
+        known = known & F.col(name).isNotNull()
+    customers = engineer_features(current_snapshots(records(spark, data_dir)))
+    customers = customers.select("customer_id", "churned", *SEGMENT_INPUTS, known.alias("known")).checkpoint()
+
+    grouped = customers.where("known")
+    if not grouped.isEmpty():
+        vectors = VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="raw").transform(grouped)
+        vectors = StandardScaler(inputCol="raw", outputCol="inputs", withMean=True).fit(vectors).transform(vectors)
+        vectors = vectors.drop("raw").persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = [
+            KMeans(featuresCol="inputs", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=1e-5).fit(vectors)
+            for seed in range(starts)
+        ]
+        best = min(fitted, key=lambda model: model.summary.trainingCost)
+        grouped = best.transform(vectors).withColumn("segment", F.col("segment") + 1)
+    else:
+        grouped = grouped.withColumn("segment", F.lit(None).cast("int"))
+    rest = customers.where("NOT known").withColumn("segment", F.lit(None).cast("int"))
+    columns = ["customer_id", "segment", "churned", *SEGMENT_INPUTS]
+    path = os.path.join(out, "customers")
+    grouped.select(columns).unionByName(rest.select(columns)).write.mode("overwrite").parquet(path)
+    if "inputs" in grouped.columns:
+        vectors.unpersist()
+    written = spark.read.parquet(path)
+    written.where("segment IS NOT NULL").groupBy("segment").agg(
+        F.count("*").alias("customers"), *[F.avg(c).alias(c) for c in SEGMENT_INPUTS],
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+    ).write.mode("overwrite").parquet(os.path.join(out, "profile"))
+    return written.select("customer_id", "segment")

@@ -22,8 +22,10 @@ import datetime as dt
 import hashlib
 import os
 import time
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.rules import churn_risk as churn_risk_col
 from churnwise.operators import metrics as m
 from churnwise.operators import models as mdl
+from churnwise.operators.bootstrap import auc_intervals
 from churnwise.operators.prepare import (
     RAW_VECTOR,
     VECTOR,
@@ -49,6 +52,7 @@ from churnwise.sources.tables import CUSTOMER_RECORDS, read_customer_records, re
 from churnwise.storage import content_key, ensure_checkpoint_dir, is_directory, run_dir
 
 _RUN_CONF = "churnwise.model_run."
+_BEGUN = ".begun"
 
 
 # ---------------------------------------------------------------- preparation
@@ -162,23 +166,28 @@ def _run_key(spark: SparkSession, data_dir: str, settings: dict) -> str:
 def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
                       settings: dict | None = None) -> str:
     """Train and evaluate the three classifiers on the current customers in
-    ``data_dir``; write all artifacts; return the run folder."""
+    ``data_dir``; write all artifacts; return the run folder.
+
+    Models that a single-model report of the session has already fitted on the
+    same input are taken over.
+    """
     settings = dict(settings or {})
-    out = out_dir or run_dir(spark, "churn_model_comparison")
     key = _run_key(spark, data_dir, {**settings, "seed": seed})
-    compare_on_customers(current(spark, data_dir), out, seed, settings)
+    begun = None if out_dir else spark.conf.get(key + _BEGUN, None)
+    out = out_dir or begun or run_dir(spark, "churn_model_comparison")
+    compare_on_customers(current(spark, data_dir), out, seed, settings, _fitted(spark, begun))
     spark.conf.set(key, out)
     return out
 
 
-def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, settings: dict | None = None) -> dict:
-    """The training job on any customer table (17 customer columns).
+def fit_models(customers: DataFrame, out: str, names: Sequence[str], seed: int = 42,
+               settings: dict | None = None) -> dict[str, float]:
+    """Fit the named classifiers on labeled ``customers`` with complete inputs.
 
-    Keeps labeled rows with complete inputs, splits them by keyed hash, fits
-    preparation on the training side, trains the three classifiers, and
-    writes preparation, models, scored test rows, comparison, importances,
-    the best model and per-model fit seconds under ``out``. Returns the
-    seconds per model (fit, scoring of the test side included).
+    Splits them by keyed hash, fits preparation on the training side, fits the
+    models side by side on the same cached rows, and writes preparation, models,
+    scored test rows and the forest's importances under ``out``. Returns the
+    seconds until each model was fitted and had scored the test side.
     """
     spark = customers.sparkSession
     settings = dict(settings or {})
@@ -188,7 +197,8 @@ def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, setting
         "gradient_boosting": lambda: mdl.gradient_boosting(settings.get("rounds", 50),
                                                            settings.get("boost_depth", 6), seed),
     }
-    rows = split_sides(model_inputs(customers, require_label=True), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_sides(model_inputs(customers, require_label=True), seed=seed)
+    rows = rows.select("customer_id", "churned", "split", *MODEL_INPUT_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     prep = fit_preparation(rows.where(F.col("split") == "train"))
     prep.write().overwrite().save(os.path.join(out, "preparation"))
     prepared = prep.transform(rows)
@@ -198,41 +208,74 @@ def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, setting
         side.count()  # both sides are filled before the rows they come from are released
     rows.unpersist()
 
-    seconds = {}
-    importances = None
-    scored_root = os.path.join(out, "scored_by_model")
-    for name, make in learners.items():
+    def fit_one(name: str) -> float:
         started = time.perf_counter()
-        model = mdl.fit(make(), train)
-        scored = mdl.score(model, test, keep=("customer_id", "churned")).withColumn("model", F.lit(name))
-        scored.write.mode("overwrite").parquet(os.path.join(scored_root, f"model={name}"))
-        seconds[name] = time.perf_counter() - started
-        model.write().overwrite().save(os.path.join(out, "models", name))
+        model = mdl.fit(learners[name](), train)
+        scored = mdl.score(model, test, keep=("customer_id", "churned"))
+        scored.write.mode("overwrite").parquet(os.path.join(out, "scored", f"model={name}"))
+        seconds = time.perf_counter() - started
         if name == "random_forest":
             importances = mdl.feature_importances(model, MODEL_INPUT_NAMES)
+            spark.createDataFrame(importances, "position INT, feature STRING, importance DOUBLE").coalesce(1).write.mode(
+                "overwrite").parquet(os.path.join(out, "importances"))
+        model.write().overwrite().save(os.path.join(out, "models", name))
+        return seconds
+
+    with ThreadPoolExecutor(len(learners)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(fit_one), name) for name in names}
+        seconds = {name: fit.result() for name, fit in running.items()}
     train.unpersist()
     test.unpersist()
+    return seconds
+
+
+def compare_on_customers(customers: DataFrame, out: str, seed: int = 42, settings: dict | None = None,
+                         fitted: Sequence[str] = ()) -> dict[str, float]:
+    """The training job on any customer table (17 customer columns).
 
-    written = spark.read.parquet(scored_root).select("model", "customer_id", "churned", "probability", "prediction")
-    written.write.mode("overwrite").parquet(os.path.join(out, "scored"))
+    Fits the classifiers (see ``fit_models``) but for those already ``fitted`` under
+    ``out``, and writes the comparison and the best model beside them. Returns the
+    seconds of each new fit.
+    """
+    spark = customers.sparkSession
+    missing = [name for name in mdl.MODEL_ORDER if name not in fitted]
+    seconds = fit_models(customers, out, missing, seed, settings) if missing else {}
     comparison = mdl.evaluate(spark.read.parquet(os.path.join(out, "scored")))
     comparison.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "comparison"))
-    spark.createDataFrame(importances, "position INT, feature STRING, importance DOUBLE").coalesce(1).write.mode(
-        "overwrite").parquet(os.path.join(out, "importances"))
     mdl.pick_best(spark.read.parquet(os.path.join(out, "comparison"))).write.mode("overwrite").parquet(
         os.path.join(out, "best"))
-    spark.createDataFrame(list(seconds.items()), "model STRING, seconds DOUBLE").coalesce(1).write.mode(
-        "overwrite").parquet(os.path.join(out, "seconds"))
     return seconds
 
 
+def _fitted(spark: SparkSession, out: str | None) -> list[str]:
+    """Classifiers whose fit under ``out`` is complete: the model is written last."""
+    done = [os.path.join(out, "models", name, "metadata") for name in mdl.MODEL_ORDER] if out else []
+    return [name for name, path in zip(mdl.MODEL_ORDER, done) if is_directory(spark, path)]
+
+
+def _finished_run(spark: SparkSession, key: str) -> str | None:
+    existing = spark.conf.get(key, None)
+    return existing if existing and is_directory(spark, os.path.join(existing, "best")) else None
+
+
 def model_run(spark: SparkSession, data_dir: str, seed: int = 42, settings: dict | None = None) -> str:
     """The session's latest complete training run for ``data_dir``, training one if needed."""
     key = _run_key(spark, data_dir, {**(settings or {}), "seed": seed})
-    existing = spark.conf.get(key, None)
-    if existing and is_directory(spark, os.path.join(existing, "best")):
-        return existing
-    return train_and_compare(spark, data_dir, seed=seed, settings=settings)
+    return _finished_run(spark, key) or train_and_compare(spark, data_dir, seed=seed, settings=settings)
+
+
+def single_model_metrics(spark: SparkSession, data_dir: str, name: str, seed: int = 42,
+                         settings: dict | None = None) -> DataFrame:
+    """Held-out metrics of one classifier; only that one is fitted, unless a run of the session has it."""
+    key = _run_key(spark, data_dir, {**(settings or {}), "seed": seed})
+    out = _finished_run(spark, key)
+    if out is None:
+        out = spark.conf.get(key + _BEGUN, None) or run_dir(spark, "churn_model_comparison")
+        if name not in _fitted(spark, out):
+            fit_models(current(spark, data_dir), out, [name], seed, settings)
+        spark.conf.set(key + _BEGUN, out)
+    scored = spark.read.parquet(os.path.join(out, "scored", f"model={name}")).withColumn("model", F.lit(name))
+    return mdl.evaluate(scored).select(*_COMPARISON_COLUMNS)
 
 
 def _artifact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -249,12 +292,12 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out metrics of the 100-tree, depth-8 forest."""
-    return churn_model_comparison(spark, data_dir).where(F.col("model") == "random_forest")
+    return single_model_metrics(spark, data_dir, "random_forest")
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out metrics of the 50-round, depth-6 boosted trees."""
-    return churn_model_comparison(spark, data_dir).where(F.col("model") == "gradient_boosting")
+    return single_model_metrics(spark, data_dir, "gradient_boosting")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +351,12 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.calibration_bins(score_customers(spark, data_dir), "churned", "probability", by=["model"])
 
 
+def model_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain each model's held-out AUC is, and whether the best model is really better than the others."""
+    aucs = {r["model"]: r["auc"] for r in churn_model_comparison(spark, data_dir).collect()}
+    return auc_intervals(score_customers(spark, data_dir), aucs)
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -18,7 +18,7 @@ from churnwise.plans.modeling import scoring_model_path, train_scoring_model
 from churnwise.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.storage import is_directory, run_dir
 from churnwise.streaming import jobs
-from churnwise.streaming.sources import csv_line_stream, record_stream, request_stream
+from churnwise.streaming.sources import csv_line_stream, record_stream, request_stream, score_log_stream
 
 
 def await_completion(query: StreamingQuery) -> None:
@@ -88,6 +88,27 @@ def streaming_churn_scoring(spark: SparkSession, data_dir: str, out_dir: str | N
         "request_id BIGINT, customer_id STRING, churn_probability DOUBLE, prediction INT").parquet(out)
 
 
+def unscored_request_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests that got no score within an hour, from the request stream and the scoring job's log."""
+    out, checkpoint = _folders(spark, "unscored_request_alerts", out_dir)
+    await_completion(
+        jobs.unscored_requests(request_stream(spark, data_dir), score_log_stream(spark, data_dir), out, checkpoint)
+    )
+    return jobs.read_overdue(spark, out)
+
+
+UNSCORED_REQUEST_ALERTS_SQL = """
+WITH present AS (
+    SELECT greatest((SELECT max(requested_at) FROM score_requests), (SELECT max(scored_at) FROM score_log)) AS now
+), first_scores AS (
+    SELECT request_id, min(scored_at) AS scored_at FROM score_log GROUP BY request_id
+)
+SELECT DISTINCT request_id, customer_id, requested_at, scored_at
+FROM score_requests LEFT JOIN first_scores USING (request_id), present
+WHERE (scored_at IS NULL OR scored_at > requested_at + INTERVAL 60 MINUTE)
+      AND requested_at + INTERVAL 60 MINUTE < now
+"""
+
 STREAMING_DEDUP_RECORDS_SQL = "SELECT DISTINCT * FROM customer_records\n"
 
 STREAMING_LATEST_SNAPSHOT_SQL = f"""

@@ -187,13 +187,17 @@ def write_customers_csv(df: DataFrame, path: str, max_records_per_file: int = 1_
     )
 
 
-def read_customers_csv(spark, path: str, schema: T.StructType | None = CUSTOMER_SCHEMA) -> DataFrame:
+def read_customers_csv(spark, path: str, schema: T.StructType | None = CUSTOMER_SCHEMA,
+                       line_breaks: bool = True) -> DataFrame:
     """Read headered customer CSV with a declared schema (the customer layout by default).
 
     ``schema=None`` infers column types instead, which costs an extra pass
     over the files. An unquoted empty field is null and a quoted empty one is
     empty text: the parser reports the former as ``nullValue``, set here to a
     mark that is never a value, and the latter as "".
+
+    A file whose fields may hold line breaks is read by one task. Say
+    ``line_breaks=False`` for files without any, and large ones are split.
     """
     options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k not in ("emptyValue", "nullValue")}
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
@@ -202,7 +206,7 @@ def read_customers_csv(spark, path: str, schema: T.StructType | None = CUSTOMER_
         .options(**options)
         .option("nullValue", _NULL_MARK)
         .option("emptyValue", "")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )

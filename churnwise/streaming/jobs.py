@@ -300,3 +300,76 @@ def churn_scoring(requests: DataFrame, model: PipelineModel, out_dir: str, check
     scores = score_requests(model, requests)
     writer = scores.writeStream.format("parquet").outputMode("append").option("path", out_dir)
     return _start(writer, checkpoint, available_now, processing_time).start()
+
+
+# ------------------------------------------------------------------ requests without a score
+
+
+WAITS = "request_id BIGINT, customer_id STRING, requested_at TIMESTAMP, scored_at TIMESTAMP, latest TIMESTAMP"
+SCORED_WITHIN_MINUTES = 60
+
+
+def _in_time(minutes: int):
+    wait = F.unix_micros("scored_at") - F.unix_micros("requested_at")
+    return F.coalesce(wait <= minutes * MICROS_PER_HOUR // 60, F.lit(False))
+
+
+def _merge_waits(entries: DataFrame) -> DataFrame:
+    """One row for each request: when it was made, when it was first scored, and the latest time seen with it."""
+    return entries.groupBy("request_id").agg(
+        F.max("customer_id").alias("customer_id"), F.min("requested_at").alias("requested_at"),
+        F.min("scored_at").alias("scored_at"), F.max("latest").alias("latest"),
+    )
+
+
+def unscored_requests(requests: DataFrame, score_log: DataFrame, out_dir: str, checkpoint: str,
+                      minutes: int = SCORED_WITHIN_MINUTES, available_now: bool = True,
+                      processing_time: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Follow requests and their scores, in whatever order the two streams deliver them.
+
+    Each batch writes what it says about each request as a change set; ``read_overdue``
+    merges them. Every ``compact_every``-th batch folds the change sets into a new base
+    without the requests that were scored in time, of which only the latest time is
+    kept, so the table grows with the open requests and not with the streams. A request
+    is expected once: one that is delivered again after that counts as new.
+    """
+    spark, changes, bases = requests.sparkSession, os.path.join(out_dir, "changes"), os.path.join(out_dir, "base")
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        _merge_waits(batch).write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            open_id = F.when(~_in_time(minutes), F.col("request_id"))
+            rest = [F.when(open_id.isNotNull(), F.col(c)).alias(c) for c in ("customer_id", "requested_at", "scored_at")]
+            still_open = _read_waits(spark, out_dir, batch_id).select(open_id.alias("request_id"), *rest, "latest")
+            _merge_waits(still_open).write.mode("overwrite").parquet(_batch_path(bases, batch_id))
+
+    no_time, no_text = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
+    made = requests.select("request_id", "customer_id", "requested_at", no_time.alias("scored_at"),
+                           F.col("requested_at").alias("latest"))
+    scored = score_log.select("request_id", no_text.alias("customer_id"), no_time.alias("requested_at"), "scored_at",
+                              F.col("scored_at").alias("latest"))
+    writer = made.unionByName(scored).writeStream.foreachBatch(follow)
+    return _start(writer, checkpoint, available_now, processing_time).start()
+
+
+def _read_waits(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The newest base merged with later change sets; with ``upto``, as after that batch."""
+    def known(kind: str, after: int = -1, before: int | None = None) -> list[tuple[int, str]]:
+        found = committed_batch_ids(spark, os.path.join(out_dir, kind), after)
+        return [(b, path) for b, path in found if before is None or b < before]
+
+    base = known("base", before=upto)[-1:]  # a replayed batch must not build on its own first attempt
+    later = known("changes", after=base[0][0] if base else -1, before=None if upto is None else upto + 1)
+    paths = [path for _, path in base + later]
+    return _merge_waits(spark.read.schema(WAITS).parquet(*paths)) if paths else spark.createDataFrame([], WAITS)
+
+
+def read_overdue(spark: SparkSession, out_dir: str, minutes: int = SCORED_WITHIN_MINUTES) -> DataFrame:
+    """Requests that had no score ``minutes`` after they were made, each once, with the time of a later score if any.
+
+    The present is the latest time that either stream has told of.
+    """
+    waits = _read_waits(spark, out_dir)
+    present = waits.agg(F.max(F.unix_micros("latest"))).first()[0] or 0
+    due = F.unix_micros("requested_at") + minutes * MICROS_PER_HOUR // 60 < present
+    return waits.where(F.col("request_id").isNotNull() & ~_in_time(minutes) & due).drop("latest")

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnwise.schema import CSV_LINE_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA
-from churnwise.sources.tables import CUSTOMER_CSV_LINES, CUSTOMER_RECORDS, SCORE_REQUESTS, table_path
+from churnwise.schema import CSV_LINE_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA, SCORE_LOG_SCHEMA
+from churnwise.sources.tables import CUSTOMER_CSV_LINES, CUSTOMER_RECORDS, SCORE_LOG, SCORE_REQUESTS, table_path
 from churnwise.storage import is_directory
 
 
@@ -42,3 +42,7 @@ def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, CUSTOMER_CSV_LINES, CSV_LINE_SCHEMA)
+
+
+def score_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table_stream(spark, data_dir, SCORE_LOG, SCORE_LOG_SCHEMA)

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators.snapshots import current_snapshots
+from churnwise.operators.snapshots import current_customers, current_snapshots
 from churnwise.plans import ingest
 from churnwise.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
 from churnwise.sources import customer_csv as c
@@ -182,3 +182,18 @@ def test_read_with_inferred_types(spark, sf001, tmp_path):
     assert inferred.columns == CUSTOMER_COLUMNS
     assert types["age"] == "int" and types["purchase_amount"] == "double" and types["purchase_date"] == "date"
     assert inferred.count() == c.read_customers_csv(spark, path).count()
+
+
+def test_a_file_without_line_breaks_in_fields_is_split(spark, sf001, tmp_path):
+    customers = current_customers(read_customer_records(spark, sf001)).withColumn("category", F.lit("Books"))
+    path = str(tmp_path / "csv")
+    c.write_customers_csv(customers.coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        split = c.read_customers_csv(spark, path, line_breaks=False)
+        whole = c.read_customers_csv(spark, path)
+        assert split.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert split.count() == whole.count() and split.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

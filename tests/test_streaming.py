@@ -16,8 +16,11 @@ from churnwise.operators.quality import MICROS_PER_HOUR, utc_hour
 from churnwise.operators.snapshots import current_snapshots
 from churnwise.plans import ingest, streams
 from churnwise.plans.modeling import train_scoring_model
-from churnwise.sources.tables import read_csv_lines, read_customer_records, read_score_requests
-from tests.conftest import data_dir
+from churnwise.sources.tables import read_csv_lines, read_customer_records, read_score_log, read_score_requests
+from churnwise.streaming import jobs
+from churnwise.streaming.sources import request_stream, score_log_stream
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir, duck
 
 
 def same(a, b):
@@ -122,8 +125,6 @@ def test_csv_stream_restart_and_late_retry(spark, tmp_path):
 
 
 def test_compaction_keeps_the_table(spark, tmp_path):
-    from churnwise.streaming import jobs
-
     records = read_customer_records(spark, data_dir("sf0.001"))
     landing = str(tmp_path / "landing")
     folder = os.path.join(landing, "customer_records.parquet")
@@ -137,8 +138,6 @@ def test_compaction_keeps_the_table(spark, tmp_path):
 
 
 def test_job_compacts_its_change_sets(spark, tmp_path, monkeypatch):
-    from churnwise.streaming import jobs
-
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     records = read_customer_records(spark, data_dir("sf0.001"))
     landing, out = str(tmp_path / "landing"), str(tmp_path / "run")
@@ -165,3 +164,23 @@ def test_scoring_stream_restart(spark, sf001, tmp_path):
     assert streamed.count() == requests.count()
     assert streamed.select("request_id").distinct().count() == requests.count()
     same(streamed, score_requests(PipelineModel.load(model_dir), requests))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_overdue_requests_match_sql(spark, scale):
+    assert_same_rows(streams.unscored_request_alerts(spark, data_dir(scale)), duck(scale), streams.UNSCORED_REQUEST_ALERTS_SQL)
+
+
+def test_overdue_requests_in_any_order_and_after_a_restart(spark, sf001, tmp_path):
+    """Files of both tables land mixed and in two goes; the change sets are folded every other batch."""
+    requests, log = read_score_requests(spark, sf001), read_score_log(spark, sf001)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for go in (1, 0):
+        for table, name in ((requests, "score_requests"), (log, "score_log")):
+            own = table.where(F.pmod(F.xxhash64(F.col(table.columns[0])), F.lit(2)) == go)
+            own.repartition(3).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        both = request_stream(spark, str(tmp_path)), score_log_stream(spark, str(tmp_path))
+        streams.await_completion(jobs.unscored_requests(*both, out, checkpoint, compact_every=2))
+    assert_same_rows(jobs.read_overdue(spark, out), duck("sf0.01"), streams.UNSCORED_REQUEST_ALERTS_SQL)
+    base = jobs.committed_batches(spark, out + "/base")[-1]
+    assert spark.read.parquet(base).count() < requests.count() / 2
