@@ -3,8 +3,10 @@
 Center and covariance of the transformed statistics are minimum-covariance-determinant
 estimates: starting from medians, the half of the texts that lies closest is taken, its
 mean and covariance give new distances, and so on. Junk, however much of it, then does
-not widen the limits by which it is judged. Every step is one aggregation over groups;
-the small matrices are solved in column expressions.
+not widen the limits by which it is judged. A source with few texts in a language says little by
+itself, so its estimates are blended with those of the whole language, each weighing as
+much as its texts. Every step aggregates groups; the small matrices are solved in column
+expressions.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ CORE_SHARE = 0.6
 STEPS = 4
 #: A squared distance beyond this is an outlier; the median text has ``_MEDIAN``, that of the chi-squared distribution.
 LIMIT = 60.0
-#: Sources with fewer texts in a language are judged together.
-LEAST_TEXTS = 200
+#: The estimates of a language weigh as much as so many texts of the source.
+LANGUAGE_WEIGHT = 200
 
 #: Each transformed statistic with the least standard deviation it is given, for groups in which it hardly varies.
 _VALUES = {"length": 0.02, "symbols": 0.05, "lines": 0.15, "repeats": 0.1}
@@ -107,22 +109,42 @@ def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _start(rows: DataFrame) -> DataFrame:
-    """Medians, and as spread the distance between quartiles, of each group."""
-    quartiles = rows.groupBy("group").agg(
+    """Medians, and as spread the distance between quartiles, of each language, for each of its groups."""
+    quartiles = rows.groupBy("language").agg(
         *[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, n in enumerate(_NAMES)]
     )
     columns = [F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(_NAMES))]
     for j, i in _PAIRS:
         spread = F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, F.lit(_VALUES[_NAMES[i]]))
         columns.append((spread if i == j else F.lit(0.0)).alias(f"c_{i}_{j}"))
-    return quartiles.select("group", *columns)
+    return rows.select("language", "group").distinct().join(quartiles, "language").select("group", *columns)
 
 
-def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's rows in ``core``."""
-    sums = core.groupBy("group").agg(
-        *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(_NAMES)],
-        *[F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"v_{i}_{j}") for j, i in _PAIRS],
+def _percentiles(measured: DataFrame, share: float) -> DataFrame:
+    """language, group, its number of texts, and the distance that ``share`` of the texts of each do not exceed."""
+    own = measured.groupBy("language", "group").agg(
+        F.count("*").alias("texts"), F.percentile_approx("distance", share).alias("own")
+    )
+    shared = measured.groupBy("language").agg(F.percentile_approx("distance", share).alias("shared"))
+    return own.join(shared, "language")
+
+
+def _moments(core: DataFrame, key: str, prefix: str) -> DataFrame:
+    return core.groupBy(key).agg(
+        *[F.avg(n).alias(f"{prefix}m_{i}") for i, n in enumerate(_NAMES)],
+        *[F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"{prefix}v_{i}_{j}") for j, i in _PAIRS],
+    )
+
+
+def _estimate(measured: DataFrame, borders: DataFrame) -> DataFrame:
+    """Mean and Cholesky factor of the covariance of each group, from its core and that of its language."""
+    near = measured.join(borders.drop("language"), "group")
+    own = _moments(near.where("distance <= own"), "group", "own_")
+    shared = _moments(near.where("distance <= shared"), "language", "all_")
+    weight = F.col("texts") / (F.col("texts") + LANGUAGE_WEIGHT)
+    names = [f"m_{i}" for i in range(len(_NAMES))] + [f"v_{i}_{j}" for j, i in _PAIRS]
+    sums = borders.join(own, "group").join(shared, "language").select(
+        "group", *[(weight * F.col(f"own_{n}") + (1 - weight) * F.col(f"all_{n}")).alias(n) for n in names]
     )
     for j, i in _PAIRS:  # column by column
         rest = F.col(f"v_{i}_{j}")
@@ -148,22 +170,21 @@ def judge_statistics(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
     )
     counted = durable(text_statistics(docs).withColumn("base_failed", failed))
     texts = counted.where("not base_failed")
-    sizes = lookup(
-        texts.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(F.count("*").alias("_texts"))
-    )
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    group = F.xxhash64(F.lit("lang"), "lang", F.when(F.col("_texts") >= LEAST_TEXTS, F.struct(F.lit(1), "source")))
+    language = [F.isnull("lang"), F.col("lang")]
+    group = F.xxhash64(*language, F.isnull("source"), "source").alias("group")
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    rows = durable(texts.join(sizes, same).select(*counts, group.alias("group"), *_transformed()))
+    rows = durable(texts.select(*counts, F.xxhash64(*language).alias("language"), group, *_transformed()))
 
     estimates = lookup(_start(rows))
     for _ in range(STEPS):
         measured = with_distance(rows, estimates)
-        borders = lookup(measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE).alias("border")))
-        estimates = lookup(_estimate(measured.join(borders, "group").where("distance <= border")))
+        estimates = lookup(_estimate(measured, lookup(_percentiles(measured, CORE_SHARE))))
     measured = with_distance(rows, estimates)
     # The core varies less than the whole group; distances are scaled to the median of ordinary ones.
-    scales = lookup(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle")))
+    weight = F.col("texts") / (F.col("texts") + LANGUAGE_WEIGHT)
+    tiny = F.lit(1e-9)
+    middle = F.pow(F.greatest("own", tiny), weight) * F.pow(F.greatest("shared", tiny), 1 - weight)
+    scales = lookup(_percentiles(measured, 0.5).select("group", middle.alias("middle")))
     distance = F.col("distance") / F.greatest(F.col("middle") / _MEDIAN, F.lit(1.0))
     judged = measured.join(scales, "group").select(*counts, distance.alias("distance"))
     rejected = counted.where("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"))
