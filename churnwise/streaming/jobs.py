@@ -30,9 +30,11 @@ from churnwise.operators.snapshots import current_snapshots
 from churnwise.schema import CUSTOMER_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.sources import customer_csv as csv
 from churnwise.sources.current_table import SNAPSHOT_SCHEMA
-from churnwise.storage import child_names
+from churnwise.storage import child_names, is_directory
 
 BATCH_PREFIX = "batch="
+#: Readers merge at most about so many change sets with the base.
+COMPACT_EVERY = 50
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -75,38 +77,69 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _parts(spark: SparkSession, out_dir: str, upto: int | None = None) -> list[str]:
+    """The newest folder of ``out_dir/base`` and all later ones of ``out_dir/changes``; with ``upto``, as after that batch.
+
+    The base that the batch ``upto`` wrote itself is left out: a replayed batch must not build on its own first attempt.
+    """
+    bases = committed_batch_ids(spark, os.path.join(out_dir, "base"))
+    base = [(b, path) for b, path in bases if upto is None or b < upto][-1:]
+    changes = committed_batch_ids(spark, os.path.join(out_dir, "changes"), after=base[0][0] if base else -1)
+    return [path for _, path in base] + [path for b, path in changes if upto is None or b <= upto]
+
+
 # ------------------------------------------------------------------ dedup
 
 
-def _write_unseen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def _seen_in_week(spark: SparkSession, out_dir: str, week: str, batch_id: int) -> list[str]:
+    """Folders with the record ids that batches before ``batch_id`` wrote for an event week.
+
+    Once ``COMPACT_EVERY`` batches have added to the week, their ids are merged into one
+    folder, so that a batch never reads more than that, however long the stream runs.
+    """
+    records, merged = os.path.join(out_dir, week), os.path.join(out_dir, "_ids", week)
+    base = [(b, path) for b, path in committed_batch_ids(spark, merged) if b < batch_id][-1:]
+    after = base[0][0] if base else -1
+    names = {int(n[len(BATCH_PREFIX):]): n for n in child_names(spark, records) if n.startswith(BATCH_PREFIX)}
+    later = [os.path.join(records, names[b]) for b in sorted(names) if after < b < batch_id]
+    paths = [path for _, path in base] + later
+    if len(later) < COMPACT_EVERY:
+        return paths
+    target = _batch_path(merged, batch_id - 1)
+    spark.read.schema("record_id BIGINT").parquet(*paths).hint("rebalance").write.mode("overwrite").parquet(target)
+    return [target]
+
+
+def _write_unseen(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     """Append the records of ``batch`` that no earlier batch held to ``out_dir/event_week=<monday>/batch=<id>``.
 
     Only the weeks that the batch touches are read. A replayed batch ignores and
-    overwrites what its first attempt wrote.
+    overwrites what its first attempt wrote. Returns the appended records as written.
     """
     spark = batch.sparkSession
     week = F.coalesce(F.trunc(utc_date("updated_at"), "week").cast("string"), F.lit("none"))
     unseen = batch.dropDuplicates(["record_id"]).withColumn("event_week", week)
+    touched = sorted(f"event_week={row[0]}" for row in batch.select(week).distinct().collect())
     written = child_names(spark, out_dir)
-    touched = {f"event_week={row[0]}" for row in batch.select(week).distinct().collect()}
-    if paths := [os.path.join(out_dir, name) for name in sorted(touched & written)]:
-        stored = spark.read.schema("record_id BIGINT, event_week STRING, batch BIGINT").option("basePath", out_dir)
-        earlier = stored.parquet(*paths).where(F.col("batch") < batch_id).select(F.col("record_id").alias("_seen"))
+    if paths := [path for w in touched if w in written for path in _seen_in_week(spark, out_dir, w, batch_id)]:
+        earlier = spark.read.schema("record_id BIGINT").parquet(*paths).select(F.col("record_id").alias("_seen"))
         unseen = unseen.join(earlier, F.col("record_id").eqNullSafe(F.col("_seen")), "left_anti")
     (
         unseen.withColumn("batch", F.lit(batch_id)).hint("rebalance", "event_week")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_week", "batch").parquet(out_dir)
     )
+    added = [os.path.join(out_dir, w, f"{BATCH_PREFIX}{batch_id}") for w in touched]
+    added = [path for path in added if is_directory(spark, path)]
+    return spark.read.schema(batch.schema).parquet(*added) if added else spark.createDataFrame([], batch.schema)
 
 
-def read_unseen(spark: SparkSession, out_dir: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
-    """Records written by ``_write_unseen``, of one batch or of all."""
+def read_unseen(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """All records written by ``_write_unseen``."""
     if not child_names(spark, out_dir):
         return spark.createDataFrame([], schema)
     layout = StructType([*schema.fields, StructField("event_week", StringType()), StructField("batch", LongType())])
-    stored = spark.read.schema(layout).parquet(out_dir)
-    return (stored if batch_id is None else stored.where(F.col("batch") == batch_id)).select(*schema.names)
+    return spark.read.schema(layout).parquet(out_dir).select(*schema.names)
 
 
 def dedup_records(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
@@ -123,10 +156,6 @@ def dedup_records(records: DataFrame, out_dir: str, checkpoint: str, available_n
 # ------------------------------------------------------------------ latest snapshot
 
 
-#: Readers merge at most about so many change sets with the base.
-COMPACT_EVERY = 50
-
-
 def latest_snapshots(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Keep the current customer table from the record stream.
@@ -196,10 +225,8 @@ def churn_by_category(records: DataFrame, out_dir: str, checkpoint: str, availab
     seen, results = os.path.join(out_dir, "seen"), os.path.join(out_dir, "results")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_unseen(batch, batch_id, seen)
-        new = read_unseen(spark, seen, CATEGORY_INPUTS, batch_id).groupBy(
-            normalize_text("category").alias("category")
-        ).agg(*churn_count_columns())
+        unseen = _write_unseen(batch, batch_id, seen)
+        new = unseen.groupBy(normalize_text("category").alias("category")).agg(*churn_count_columns())
         new = new.withColumnRenamed("customers", "records")
         before = _batch_path(results, batch_id - 1)
         if batch_id > 0:
@@ -227,30 +254,34 @@ def arrivals_per_hour(records: DataFrame, out_dir: str, checkpoint: str, late_af
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Per UTC event-time hour: on-time and late record counts.
 
-    Copies of a record can arrive in any order and any time apart, so the stream
-    keeps no state about them: each batch writes its record ids with their hour and
-    lateness, keyed by batch id, and ``read_arrivals`` counts every id once. No record
-    is dropped for being late; lateness only decides which column counts it.
+    Copies of a record can arrive in any order and any time apart, so a batch first
+    drops the records that earlier ones held for the same event week, then writes how
+    many are left in each hour. ``read_arrivals`` adds these counts up; every
+    ``COMPACT_EVERY``-th batch folds them into a new base. No record is dropped for
+    being late; lateness only decides which column counts it.
     """
+    spark, seen = records.sparkSession, os.path.join(out_dir, "seen")
     delay = F.unix_micros("ingested_at") - F.unix_micros("updated_at")
 
-    def ledger(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select(
-            "record_id", utc_hour("updated_at").alias("window_start"),
-            (delay > late_after_hours * MICROS_PER_HOUR).alias("late"),
-        ).distinct()
-        seen.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        unseen = _write_unseen(batch, batch_id, seen)
+        hours = unseen.groupBy(utc_hour("updated_at").alias("window_start")).agg(
+            F.count_if(~F.col("late")).alias("records"), F.count_if("late").alias("late_records"))
+        hours.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "changes"), batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            read_arrivals(spark, out_dir, batch_id).write.mode("overwrite").parquet(
+                _batch_path(os.path.join(out_dir, "base"), batch_id))
 
-    writer = records.select("record_id", "updated_at", "ingested_at").writeStream.foreachBatch(ledger)
+    late = (delay > late_after_hours * MICROS_PER_HOUR).alias("late")
+    writer = records.select("record_id", "updated_at", late).writeStream.foreachBatch(count)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def read_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """On-time and late records of each hour over all committed batches, each record once."""
-    seen = read_batches(spark, out_dir, "record_id BIGINT, window_start TIMESTAMP, late BOOLEAN").distinct()
-    return seen.groupBy("window_start").agg(
-        F.count_if(~F.col("late")).alias("records"), F.count_if("late").alias("late_records")
-    )
+def read_arrivals(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """On-time and late records of each hour over all committed batches, or those up to ``upto``."""
+    schema, paths = "window_start TIMESTAMP, records BIGINT, late_records BIGINT", _parts(spark, out_dir, upto)
+    counts = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return counts.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in ("records", "late_records")])
 
 
 # ------------------------------------------------------------------ CSV ingest
@@ -262,13 +293,13 @@ def csv_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: b
 
     A batch holds whole landed files. Retried files are ignored when their
     original landed in an earlier batch (the register of landed file names)
-    or in the same one.
+    or in the same one. Every ``COMPACT_EVERY``-th batch merges the register.
     """
     spark = lines.sparkSession
     files_root = os.path.join(out_dir, "files")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        earlier = [p for b, p in committed_batch_ids(spark, files_root) if b < batch_id]
+        earlier = _parts(spark, files_root, batch_id - 1)
         landed_before = spark.read.schema("file_name STRING").parquet(*earlier) if earlier else None
         classified = csv.classify_lines(batch, landed_before).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -277,7 +308,11 @@ def csv_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: b
             csv.quarantined_rows(classified).write.mode("overwrite").parquet(
                 _batch_path(os.path.join(out_dir, "quarantine"), batch_id))
             classified.select("file_name").distinct().write.mode("overwrite").parquet(
-                _batch_path(files_root, batch_id))
+                _batch_path(os.path.join(files_root, "changes"), batch_id))
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                register = spark.read.schema("file_name STRING").parquet(*_parts(spark, files_root, batch_id))
+                register.distinct().write.mode("overwrite").parquet(
+                    _batch_path(os.path.join(files_root, "base"), batch_id))
         finally:
             classified.unpersist()
 
@@ -354,13 +389,7 @@ def unscored_requests(requests: DataFrame, score_log: DataFrame, out_dir: str, c
 
 def _read_waits(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     """The newest base merged with later change sets; with ``upto``, as after that batch."""
-    def known(kind: str, after: int = -1, before: int | None = None) -> list[tuple[int, str]]:
-        found = committed_batch_ids(spark, os.path.join(out_dir, kind), after)
-        return [(b, path) for b, path in found if before is None or b < before]
-
-    base = known("base", before=upto)[-1:]  # a replayed batch must not build on its own first attempt
-    later = known("changes", after=base[0][0] if base else -1, before=None if upto is None else upto + 1)
-    paths = [path for _, path in base + later]
+    paths = _parts(spark, out_dir, upto)
     return _merge_waits(spark.read.schema(WAITS).parquet(*paths)) if paths else spark.createDataFrame([], WAITS)
 
 

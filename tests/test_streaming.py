@@ -105,7 +105,9 @@ def test_record_streams_restart(spark, tmp_path):
     same(results["arrivals"], batch_arrivals(records))
 
 
-def test_csv_stream_restart_and_late_retry(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [jobs.COMPACT_EVERY, 2])
+def test_csv_stream_restart_and_late_retry(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", compact_every)
     lines = read_csv_lines(spark, data_dir("sf0.01"))
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     originals = [f for f in files if not f.endswith("_retry.csv")]
@@ -150,6 +152,28 @@ def test_job_compacts_its_change_sets(spark, tmp_path, monkeypatch):
     assert len(jobs.committed_batch_ids(spark, out + "/output/changes", after=bases[-1][0])) == 1
 
 
+def test_long_streams_read_few_folders_and_survive_a_replay(spark, tmp_path, monkeypatch):
+    """Seven batches that repeat earlier records; the last one runs again as after a failure before its commit."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    looked_up, seen_in_week = [], jobs._seen_in_week
+    monkeypatch.setattr(jobs, "_seen_in_week", lambda *a: looked_up.append(seen_in_week(*a)) or looked_up[-1])
+    records = read_customer_records(spark, data_dir("sf0.001")).where("updated_at < '2024-01-29'").cache()
+    landing = str(tmp_path / "landing")
+    for k in range(7):
+        part = records.where((F.col("record_id") % 7 == k) | (F.col("record_id") % 7 == k // 2))
+        _land(part, os.path.join(landing, "customer_records.parquet"), f"part{k}")
+    for job, expected in [(streams.streaming_dedup_records, records.distinct()),
+                          (streams.streaming_churn_by_category, batch_category_counts(records)),
+                          (streams.streaming_arrivals_per_hour, batch_arrivals(records))]:
+        out = str(tmp_path / job.__name__)
+        same(job(spark, landing, out), expected)
+        for name in ("6", ".6.crc"):
+            os.remove(os.path.join(out, "checkpoint", "commits", name))
+        same(job(spark, landing, out), expected)
+    assert len(looked_up) > 60 and max(map(len, looked_up)) <= 2
+    records.unpersist()
+
+
 def test_scoring_stream_restart(spark, sf001, tmp_path):
     requests = read_score_requests(spark, sf001)
     landing = str(tmp_path / "landing")
