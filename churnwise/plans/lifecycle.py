@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from churnwise.operators.features import engineer_features
 from churnwise.operators.quality import MICROS_PER_DAY, distinct_records, utc_date, utc_hour
 from churnwise.operators.sequence import exact_percentiles
-from churnwise.operators.snapshots import current_snapshots, latest_per_key
+from churnwise.operators.snapshots import latest_per_key
 from churnwise.plans.common import CURRENT_CUSTOMERS_SQL, current, records
-from churnwise.schema import RECORD_COLUMNS
+from churnwise.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from churnwise.sources.tables import read_customer_signups, read_score_log, read_score_requests
 from churnwise.storage import ensure_checkpoint_dir, run_dir
 
@@ -266,41 +270,86 @@ FROM delays GROUP BY 1
 SEGMENT_INPUTS = ["days_since_last_purchase", "total_past_purchases", "returns", "rating", "log_purchase"]
 
 
+#: Customers whose inputs all lie in the same steps of so many standard deviations count together in the search.
+CELL = 0.25
+
+
+def _nearest(centers: Sequence[Sequence[float]]) -> tuple[Column, Column]:
+    """Number of the centre, from 1, that is nearest to ``SEGMENT_INPUTS`` in columns x0, x1, ..., and its squared distance."""
+    gaps = [[F.col(f"x{i}") - F.lit(float(c)) for i, c in enumerate(center)] for center in centers]
+    distances = F.array(*[reduce(add, [gap * gap for gap in own]) for own in gaps])
+    return F.array_position(distances, F.array_min(distances)).cast("int"), F.array_min(distances)
+
+
+def _search_centers(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """Centres of the closest grouping that k-means finds from several starts.
+
+    Neighbouring customers are taken together with their number and mean, so that a start
+    costs the same for any number of customers.
+    """
+    names = [f"x{i}" for i in range(len(SEGMENT_INPUTS))]
+    cells = points.groupBy(*[F.floor(F.col(x) / CELL).alias(f"_{x}") for x in names]).agg(
+        *[F.avg(x).alias(x) for x in names], F.count("*").cast("double").alias("customers")
+    )
+    cells = VectorAssembler(inputCols=names, outputCol="inputs").transform(cells).select("inputs", "customers")
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    search = KMeans(featuresCol="inputs", weightCol="customers", k=segments, maxIter=100, tol=1e-4)
+    found = [search.copy({search.seed: seed}).fit(cells) for seed in range(starts)]
+    cells.unpersist()
+    best = min(found, key=lambda model: model.summary.trainingCost)
+    return [center.tolist() for center in best.clusterCenters()]
+
+
+def _settle_centers(points: DataFrame, centers: list[list[float]], passes: int = 100) -> list[list[float]]:
+    """Moves each centre to the mean of its customers until that brings them less than 0.01 % closer."""
+    names, before = [f"x{i}" for i in range(len(SEGMENT_INPUTS))], math.inf
+    for _ in range(passes):
+        segment, distance = _nearest(centers)
+        found = points.select(*names, segment.alias("segment"), distance.alias("distance")).groupBy("segment").agg(
+            F.sum("distance").alias("distance"), *[F.avg(x).alias(x) for x in names]
+        ).collect()  # a row for each segment
+        total = sum(row["distance"] for row in found)
+        if not total < before * (1 - 1e-4):
+            break
+        before, centers = total, list(centers)
+        for row in found:
+            centers[row["segment"] - 1] = [row[x] for x in names]
+    return centers
+
+
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, starts: int = 10,
                       out_dir: str | None = None) -> DataFrame:
     """Current customers grouped into ``segments`` of similar behaviour, by k-means on standardised inputs.
 
-    The closest grouping of several starts is taken. Customers with a missing input or an
-    impossible value have no segment. A profile of the segments (customers, means, churn
-    rate) is written to ``out_dir``/profile, the segments to ``out_dir``/customers.
+    The closest grouping of several starts is taken, and settled on all customers. Customers
+    with a missing input or an impossible value have no segment. A profile of the segments
+    (customers, means, churn rate) is written to ``out_dir``/profile, the segments to
+    ``out_dir``/customers.
     """
     out = out_dir or run_dir(spark, "customer_segments")
     ensure_checkpoint_dir(spark)
     known = ~F.coalesce(F.greatest(*_impossible().values()), F.lit(False))
     for name in SEGMENT_INPUTS:
         known = known & F.col(name).isNotNull()
-    customers = engineer_features(current_snapshots(records(spark, data_dir)))
-    customers = customers.select("customer_id", "churned", *SEGMENT_INPUTS, known.alias("known")).checkpoint()
+    fixed = [f.name for f in RECORD_SCHEMA if f.name != "ingested_at" and not isinstance(f.dataType, StringType)]
+    latest = latest_per_key(records(spark, data_dir).select("customer_id", *fixed), columns=fixed)
+    customers = engineer_features(latest).select("customer_id", "churned", *SEGMENT_INPUTS, known.alias("known")).checkpoint()
 
     grouped = customers.where("known")
-    if not grouped.isEmpty():
-        vectors = VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="raw").transform(grouped)
-        vectors = StandardScaler(inputCol="raw", outputCol="inputs", withMean=True).fit(vectors).transform(vectors)
-        vectors = vectors.drop("raw").persist(StorageLevel.MEMORY_AND_DISK)
-        fitted = [
-            KMeans(featuresCol="inputs", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=1e-5).fit(vectors)
-            for seed in range(starts)
-        ]
-        best = min(fitted, key=lambda model: model.summary.trainingCost)
-        grouped = best.transform(vectors).withColumn("segment", F.col("segment") + 1)
-    else:
-        grouped = grouped.withColumn("segment", F.lit(None).cast("int"))
-    rest = customers.where("NOT known").withColumn("segment", F.lit(None).cast("int"))
-    columns = ["customer_id", "segment", "churned", *SEGMENT_INPUTS]
+    means = grouped.agg(*[F.avg(c) for c in SEGMENT_INPUTS]).first()
+    segment = F.lit(None).cast("int")
+    if means[0] is not None:
+        spreads = grouped.agg(*[F.stddev(c) for c in SEGMENT_INPUTS]).first()
+        # An input that is the same for all customers tells none apart.
+        scaled = [(F.col(c) - m) / s if s else F.lit(0.0) for c, m, s in zip(SEGMENT_INPUTS, means, spreads)]
+        standardised = {f"x{i}": x for i, x in enumerate(scaled)}
+        points = grouped.select(*[x.alias(n) for n, x in standardised.items()]).persist(StorageLevel.MEMORY_AND_DISK)
+        centers = _settle_centers(points, _search_centers(points, segments, starts))
+        points.unpersist()
+        customers = customers.withColumns(standardised)
+        segment = F.when(F.col("known"), _nearest(centers)[0])
     path = os.path.join(out, "customers")
-    grouped.select(columns).unionByName(rest.select(columns)).write.mode("overwrite").parquet(path)
-    if "inputs" in grouped.columns:
-        vectors.unpersist()
+    customers.select("customer_id", segment.alias("segment"), "churned", *SEGMENT_INPUTS).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     written.where("segment IS NOT NULL").groupBy("segment").agg(
         F.count("*").alias("customers"), *[F.avg(c).alias(c) for c in SEGMENT_INPUTS],

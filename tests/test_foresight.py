@@ -160,3 +160,21 @@ def test_segments_are_as_close_as_the_best_of_many_starts(spark, sf001, tmp_path
     assert own <= 1.03 * min(_plain_kmeans(x, 5, random) for _ in range(15))
     profile = spark.read.parquet(str(tmp_path / "profile")).toPandas()
     assert profile["customers"].sum() == len(rows) and len(profile) == 5
+
+
+def test_a_search_for_segments_costs_the_same_for_more_customers(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    class Counted(lifecycle.KMeans):
+        def fit(self, dataset, params=None):
+            sizes.append(dataset.count())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(lifecycle, "KMeans", Counted)
+    records = read_customer_records(spark, data_dir("sf0.001"))
+    for copies in (1, 4):
+        more = records.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        more = more.withColumn("customer_id", F.concat_ws("-", "customer_id", "copy")).withColumn("record_id", F.col("record_id") * 4 + F.col("copy"))
+        more.drop("copy").write.parquet(str(tmp_path / f"{copies}" / "customer_records.parquet"))
+        lifecycle.customer_segments(spark, str(tmp_path / f"{copies}"), starts=1)
+    assert sizes[1] < 1.1 * sizes[0]
