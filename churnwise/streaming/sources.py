@@ -17,14 +17,21 @@ from churnwise.sources.tables import CUSTOMER_CSV_LINES, CUSTOMER_RECORDS, SCORE
 from churnwise.storage import is_directory
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream ``table`` from ``data_dir``, oldest files first, a bounded number per micro-batch."""
+#: A micro-batch takes as many files as hold about so much, at least one.
+BATCH_BYTES = 512 << 20
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    """Stream ``table`` from ``data_dir``, oldest files first, a bounded volume per micro-batch.
+
+    Every batch has costs of its own, so a backlog of many small files is caught up
+    with in few batches.
+    """
     path = table_path(data_dir, table)
     # A file may land long after newer ones; by default the reader skips files a week behind the newest.
     reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("maxFileAge", "36500d")
     )
     if is_directory(spark, path):

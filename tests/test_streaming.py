@@ -17,12 +17,17 @@ from churnwise.operators.snapshots import current_snapshots
 from churnwise.plans import ingest, streams
 from churnwise.plans.modeling import train_scoring_model
 from churnwise.sources.tables import read_csv_lines, read_customer_records, read_score_log, read_score_requests
-from churnwise.streaming import jobs
+from churnwise.streaming import jobs, sources
 from churnwise.streaming.sources import request_stream, score_log_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+
+
 def same(a, b):
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -152,6 +157,16 @@ def test_job_compacts_its_change_sets(spark, tmp_path, monkeypatch):
     assert len(jobs.committed_batch_ids(spark, out + "/output/changes", after=bases[-1][0])) == 1
 
 
+def test_a_backlog_of_small_files_takes_few_batches(spark, tmp_path, monkeypatch):
+    records = read_customer_records(spark, data_dir("sf0.001"))
+    folder = tmp_path / "customer_records.parquet"
+    records.repartition(12).write.parquet(str(folder))
+    size = sum(f.stat().st_size for f in folder.glob("*.parquet"))
+    monkeypatch.setattr(sources, "BATCH_BYTES", size // 2)
+    same(streams.streaming_latest_snapshot(spark, str(tmp_path), str(tmp_path / "run")), current_snapshots(records))
+    assert 2 <= len(jobs.committed_batches(spark, str(tmp_path / "run/output/changes"))) <= 3
+
+
 def test_long_streams_read_few_folders_and_survive_a_replay(spark, tmp_path, monkeypatch):
     """Seven batches that repeat earlier records; the last one runs again as after a failure before its commit."""
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
