@@ -42,16 +42,18 @@ def past_states(records: DataFrame, dates: list[dt.date], days: int = OUTCOME_DA
     sides are aggregated before they meet, so a customer with very many records is no
     heavier than others.
     """
-    all_dates = F.array([F.lit(d) for d in dates])
+    all_dates = F.array(*[F.lit(d) for d in dates])
     dated = records.withColumn("as_of", F.explode(all_dates))
     known = dated.where(f"ingested_at <= {_instant('as_of')}").withColumn("seen", F.struct("as_of", "customer_id"))
-    carried = ["record_id", *[c for c in CUSTOMER_COLUMNS if c != "customer_id"]]
-    states = latest_per_key(known.select("seen", "updated_at", "record_id", *carried[1:]), "seen", columns=carried)
+    newest = latest_per_key(known.select("seen", "updated_at", "record_id"), "seen", columns=["record_id"])
     ahead = F.unix_micros("updated_at") - F.expr(f"unix_micros({_instant('as_of')})")
     outcomes = dated.where(F.col("churned").isNotNull() & (ahead > 0) & (ahead <= days * 86_400_000_000)).groupBy(
         "as_of", "customer_id"
     ).agg(F.max((F.col("churned") == 1).cast("int")).alias("outcome"))
-    return states.select("seen.*", *carried).join(outcomes, ["as_of", "customer_id"])
+    picked = newest.select("seen.*", "record_id").join(outcomes, ["as_of", "customer_id"]).drop("customer_id")
+    # Whole records are looked up once their numbers are known, so they are not shuffled for every date.
+    states = records.select("record_id", *CUSTOMER_COLUMNS).join(picked, "record_id").dropDuplicates(["record_id", "as_of"])
+    return states.select("as_of", "customer_id", "record_id", *[c for c in CUSTOMER_COLUMNS if c != "customer_id"], "outcome")
 
 
 def early_churn_warning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -162,6 +162,13 @@ def test_segments_are_as_close_as_the_best_of_many_starts(spark, sf001, tmp_path
     assert profile["customers"].sum() == len(rows) and len(profile) == 5
 
 
+def test_whole_records_are_not_repeated_for_every_date(spark, sf001):
+    states = foresight.past_states(read_customer_records(spark, sf001), foresight.STATE_DATES)
+    plan = states._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    repeated = [" ".join(plan[i : i + 2]) for i, line in enumerate(plan) if "Generate explode" in line]
+    assert repeated and not any("payment_method" in lines for lines in repeated)
+
+
 def test_a_search_for_segments_costs_the_same_for_more_customers(spark, tmp_path, monkeypatch):
     sizes = []
 
