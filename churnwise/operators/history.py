@@ -9,6 +9,8 @@ need anything from other ranges; that is looked up in tables of as many rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,16 @@ OBSERVED_COLUMNS = ["customer_id", "updated_at", "record_id", *VERSIONED_COLUMNS
 HISTORY_COLUMNS = ["customer_id", "version", *VERSIONED_COLUMNS, "valid_from", "valid_to"]
 
 
-def observed_snapshots(records: DataFrame) -> DataFrame:
+def observed_snapshots(records: DataFrame, places: Sequence[str] = ()) -> DataFrame:
     """One snapshot for each customer and time: the one with the largest record_id.
 
     The result does not depend on the order of ``records``, nor on repeated ones, and can
-    itself be part of ``records`` again.
+    itself be part of ``records`` again. ``places`` are columns that follow from customer
+    and time; they are kept, and ``records`` partitioned by them are not shuffled again.
     """
     newest = F.max(F.struct("record_id", *VERSIONED_COLUMNS)).alias("_newest")
-    picked = records.groupBy("customer_id", "updated_at").agg(newest)
-    return picked.select("customer_id", "updated_at", "_newest.*").select(OBSERVED_COLUMNS)
+    picked = records.groupBy(*places, "customer_id", "updated_at").agg(newest)
+    return picked.select(*places, "customer_id", "updated_at", "_newest.*").select(*OBSERVED_COLUMNS, *places)
 
 
 def _across_ranges(rows: DataFrame, spanning: DataFrame, value: Column, window_value: Column) -> DataFrame:

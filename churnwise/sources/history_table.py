@@ -56,16 +56,17 @@ class CustomerHistoryTable:
         """Fits ``arriving`` records, late and repeated ones included, in between those of the table."""
         ensure_checkpoint_dir(self.spark)
         month = F.date_format(utc_date("updated_at"), "yyyy-MM").alias("month")
-        new = observed_snapshots(arriving).checkpoint()
-        touched = [r["month"] for r in new.select(month).distinct().collect()]  # bounded by the months of the data
+        touched = [r["month"] for r in arriving.select(month).distinct().collect()]  # bounded by the months of the data
         if not touched:
             return
         number, held = self._months()
-        merged = observed_snapshots(self.snapshots(touched).unionByName(new)) if held.keys() & set(touched) else new
+        rows = arriving.select(OBSERVED_COLUMNS)
+        if held.keys() & set(touched):
+            rows = rows.unionByName(self.snapshots(touched))
+        # Rows are dealt out as they are written, and equal times of a customer meet there: one shuffle does both.
+        dealt = rows.withColumns({"month": month, "_part": F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(16))})
         folder = os.path.join(self.path, "snapshots", uuid.uuid4().hex)
-        merged.select("*", month).repartition("month", F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(16))).write.partitionBy(
-            "month"
-        ).parquet(folder)
+        observed_snapshots(dealt.repartition("month", "_part"), ["month", "_part"]).drop("_part").write.partitionBy("month").parquet(folder)
         held |= dict.fromkeys(touched, folder)
         # A list that another merge wrote meanwhile makes this one fail, so none is lost.
         self.spark.createDataFrame(list(held.items()), _LIST).coalesce(1).write.mode("errorifexists").json(

@@ -109,3 +109,11 @@ def test_a_busy_customer_is_split_over_tasks(spark):
     found = customer_versions(observed_snapshots(records), ranges=16).where("customer_id = 'guest'").orderBy("version").collect()
     assert [(r.version, r.age) for r in found] == [(i + 1, i) for i in range(5)]
     assert [r.valid_to for r in found] == [*[r.valid_from for r in found[1:]], None]
+
+
+def test_snapshots_dealt_out_by_place_are_shuffled_once(spark, sf001):
+    placed = read_customer_records(spark, sf001).withColumn("place", F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(4)))
+    found = observed_snapshots(placed.repartition("place"), ["place"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    same = observed_snapshots(placed)
+    assert found.drop("place").exceptAll(same).count() == 0 and found.count() == same.count()
