@@ -180,6 +180,7 @@ def split_by_order(df: DataFrame, key: str, order: Sequence[str], ranges: int |
 def carried_forward(df: DataFrame, key: str, order: Sequence[str], value: str, ranges: int | None = None) -> DataFrame:
     """``df`` with each null ``value`` replaced by the last one before it within ``key``, in the order of ``order``."""
     ranged, spanning = split_by_order(df, key, order, ranges)
+    dealt = ranged.repartition(ranges, key, "_range") if ranges else ranged
     so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     known = ranged.where(F.col(value).isNotNull()).join(F.broadcast(spanning), key, "left_semi")
@@ -189,6 +190,6 @@ def carried_forward(df: DataFrame, key: str, order: Sequence[str], value: str, r
     carried = listed.select(
         F.col(key).alias("_key"), F.col("_range").alias("_of_range"), F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
     )
-    filled = ranged.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    filled = dealt.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
     joined = filled.join(F.broadcast(carried), (F.col(key) == F.col("_key")) & (F.col("_range") == F.col("_of_range")), "left")
     return joined.withColumn(value, F.coalesce(value, "_carried")).select(df.columns)

@@ -43,14 +43,19 @@ WINDOW each_customer AS (PARTITION BY customer_id ORDER BY updated_at)
 """
 
 
+#: Records and requests that one task puts in order, about.
+ROWS_A_RANGE = 500_000
+
+
 def request_snapshot_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs of each score request differ from the customer's recorded state at that moment.
 
     Requests and records are put in one order of customer and time, and each request takes
-    the last record before it. Records of customers without a request are left out first.
+    the last record before it. Nothing is joined by customer, which would give one task all
+    records of a very busy account.
     """
-    requests = read_score_requests(spark, data_dir)
-    records = read_customer_records(spark, data_dir).join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
+    requests, records = read_score_requests(spark, data_dir), read_customer_records(spark, data_dir)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (requests.count() + records.count()) // ROWS_A_RANGE)
     inputs = F.struct([normalize_text(c).alias(c) if c == "category" else F.col(c) for c in BEHAVIOUR_COLUMNS])
     seen = records.select(
         "customer_id", F.col("updated_at").alias("_at"), F.col("record_id").alias("_tie"), F.lit(None).cast("long").alias("request_id"),
@@ -63,7 +68,7 @@ def request_snapshot_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # At equal times, records come before requests, the largest record_id last.
     events = seen.unionAll(asked).withColumn("_kind", F.col("request_id").isNotNull())
-    found = carried_forward(events, "customer_id", ["_at", "_kind", "_tie", "request_id"], "_snapshot").where("_kind")
+    found = carried_forward(events, "customer_id", ["_at", "_kind", "_tie", "request_id"], "_snapshot", ranges).where("_kind")
     differing = F.array_compact(
         F.array([F.when(~F.col(f"_asked.{c}").eqNullSafe(F.col(f"_snapshot.inputs.{c}")), F.lit(c)) for c in BEHAVIOUR_COLUMNS])
     )

@@ -117,3 +117,12 @@ def test_snapshots_dealt_out_by_place_are_shuffled_once(spark, sf001):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     same = observed_snapshots(placed)
     assert found.drop("place").exceptAll(same).count() == 0 and found.count() == same.count()
+
+
+def test_request_gaps_match_sql_in_many_ranges(spark, monkeypatch):
+    """A busy customer reaches over several ranges; only the short list of such customers is joined by customer."""
+    monkeypatch.setattr(history, "ROWS_A_RANGE", 1_000)
+    found = history.request_snapshot_gap(spark, data_dir("sf0.01"))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftSemi" in line]
+    assert joins and all("strategy=broadcast" in join for join in joins)
+    assert_same_rows(found, duck("sf0.01"), history.REQUEST_SNAPSHOT_GAP_SQL)
