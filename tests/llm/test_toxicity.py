@@ -21,6 +21,32 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert flagged[1] > 0.83 and flagged[0] < 0.05
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """In parts as well: each part of some 500 texts holds few toxic ones, all together enough."""
+    monkeypatch.setattr(toxicity, "FEW_TEXTS", 500)
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 500)
+    learned = []
+    monkeypatch.setattr(toxicity, "fit_in_parts", lambda texts, count, fit=toxicity.fit_in_parts: learned.append(texts.count()) or fit(texts, count))
+    docs, labels = (spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{t}.parquet")) for t in ("documents", "labels"))
+    held = F.col("doc_id") % 3 == 0
+    found = toxicity.score_toxicity(docs.join(labels, "doc_id", "left_semi"), labels.where(~held)).join(labels, "doc_id").where(held)
+    flagged = {r["toxic"]: r["share"] for r in found.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert learned == [labels.where(~held).count()]
+    assert flagged[1] > 0.83 and flagged[0] < 0.05
+
+
+def test_parts_may_hold_odd_texts(spark, monkeypatch):
+    """Texts made up for the test, a few in each part, some without words or language."""
+    monkeypatch.setattr(toxicity, "FEW_TEXTS", 1)
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 6)
+    for few in (50_000, 1):
+        monkeypatch.setattr(toxicity, "BROADCAST_ROWS", few)
+        texts = [(i, [None, "", "zurk blorf", "en fr en"][i % 4], [None, "en"][i % 2], int(i % 4 == 2)) for i in range(24)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+        found = toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).collect()
+        assert len(found) == 24 and all(0 <= r["score"] <= 1 for r in found)
+
+
 def _made_up_texts(lang: str, insults: list[str], count: int, random: np.random.Generator) -> pd.DataFrame:
     """Texts made up for the test: one in five holds three words that start like an insult."""
     words = np.array([f"{lang}{i}" for i in range(300)])
