@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from churnwise.llm import toxicity
+from churnwise.llm.common import perhaps_among
 from tests.conftest import data_dir
 
 
@@ -47,6 +48,33 @@ def test_parts_may_hold_odd_texts(spark, monkeypatch):
         assert len(found) == 24 and all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_work_on_many_texts_takes_few_at_once():
+    """Words made up for the test. What is counted of all texts is the same as of some at a time."""
+    texts = pd.DataFrame({"doc_id": range(1200), "text": "en1 en2 en2", "lang": "en", "toxic": 0, "held": False})
+    hashed = list(toxicity._hashed(iter([texts])))
+    assert [len(b) for b in hashed] == [500, 500, 200] and (pd.concat(hashed)["size"] == 3).all()
+    counted = list(toxicity._counted(iter([pd.concat(hashed)])))
+    assert len(counted) == 3
+    total = pd.concat(counted).groupby("bucket")[["texts", "clean", "toxic", "uses"]].sum()
+    assert (total["texts"] == 1200).all() and (total["clean"] == 1200).all() and total["uses"].sum() == 3600
+
+
+def test_long_texts_make_more_parts(spark, monkeypatch):
+    """Texts made up for the test."""
+    monkeypatch.setattr(toxicity, "PART_WORDS", 3_000)
+    parts = []
+    monkeypatch.setattr(toxicity, "_turn", lambda mixed, places, values, turn: parts.append(mixed.rdd.getNumPartitions()) or values)
+    texts = _made_up_texts("en", ["zurk"], 200, np.random.default_rng(6))
+    toxicity.fit_in_parts(spark.createDataFrame(texts.assign(doc_id=range(200))), 200)
+    assert parts == [4, 4]
+
+
+def test_rows_without_a_partner_stay_away_from_a_join(spark):
+    known, others = spark.range(0, 3000, 3, 3).toDF("doc_id"), spark.range(3000).toDF("doc_id")
+    left = {r[0] for r in perhaps_among(others, known, "doc_id", 1000).collect()}
+    assert left >= set(range(0, 3000, 3)) and len(left) < 1000 + 2000 / 6
+
+
 def _made_up_texts(lang: str, insults: list[str], count: int, random: np.random.Generator) -> pd.DataFrame:
     """Texts made up for the test: one in five holds three words that start like an insult."""
     words = np.array([f"{lang}{i}" for i in range(300)])
