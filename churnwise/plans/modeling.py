@@ -264,9 +264,8 @@ def model_run(spark: SparkSession, data_dir: str, seed: int = 42, settings: dict
     return _finished_run(spark, key) or train_and_compare(spark, data_dir, seed=seed, settings=settings)
 
 
-def single_model_metrics(spark: SparkSession, data_dir: str, name: str, seed: int = 42,
-                         settings: dict | None = None) -> DataFrame:
-    """Held-out metrics of one classifier; only that one is fitted, unless a run of the session has it."""
+def single_model_run(spark: SparkSession, data_dir: str, name: str, seed: int = 42, settings: dict | None = None) -> str:
+    """A run folder of the session that holds one classifier; only that one is fitted, unless a run has it."""
     key = _run_key(spark, data_dir, {**(settings or {}), "seed": seed})
     out = _finished_run(spark, key)
     if out is None:
@@ -274,6 +273,13 @@ def single_model_metrics(spark: SparkSession, data_dir: str, name: str, seed: in
         if name not in _fitted(spark, out):
             fit_models(current(spark, data_dir), out, [name], seed, settings)
         spark.conf.set(key + _BEGUN, out)
+    return out
+
+
+def single_model_metrics(spark: SparkSession, data_dir: str, name: str, seed: int = 42,
+                         settings: dict | None = None) -> DataFrame:
+    """Held-out metrics of one classifier."""
+    out = single_model_run(spark, data_dir, name, seed, settings)
     scored = spark.read.parquet(os.path.join(out, "scored", f"model={name}")).withColumn("model", F.lit(name))
     return mdl.evaluate(scored).select(*_COMPARISON_COLUMNS)
 
@@ -308,7 +314,8 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each of the 25 inputs in the trained forest."""
-    return _artifact(spark, data_dir, "importances").select("position", "feature", "importance")
+    run = single_model_run(spark, data_dir, "random_forest")
+    return spark.read.parquet(os.path.join(run, "importances")).select("position", "feature", "importance")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -109,6 +109,19 @@ def test_single_models_are_fitted_alone_and_taken_over(spark, tmp_path):
     assert compared.select(*alone[0].asDict()).collect() == alone
 
 
+def test_importances_need_only_the_forest(spark, tmp_path, monkeypatch):
+    read_customer_records(spark, data_dir("sf0.001")).write.parquet(str(tmp_path / "customer_records.parquet"))
+    asked, fit_models = [], md.fit_models
+
+    def few_trees(customers, out, names, seed, settings):
+        asked.extend(names)
+        return fit_models(customers, out, names, seed, {"trees": 3, "rounds": 2})
+
+    monkeypatch.setattr(md, "fit_models", few_trees)
+    assert md.top_features(spark, str(tmp_path)).count() == 10
+    assert asked == ["random_forest"]
+
+
 def test_hazards_equal_newton_steps_over_customer_months(spark, sf001):
     found = {r["trait"]: r["odds_ratio"] for r in lifecycle.churn_hazard_by_tenure(spark, sf001).collect()}
     records = read_customer_records(spark, sf001).distinct().toPandas().sort_values(["updated_at", "record_id"])
