@@ -2,7 +2,7 @@
 
 Models are MLlib's, whose learners are distributed (gradient sums for logistic
 regression, split histograms for trees); on many rows ``trees`` grows the forests
-and boosted trees, with the same definitions in far less time and memory. The prepared training
+and boosted trees, with the same definitions in less time and memory. The prepared training
 rows are repartitioned across the cluster and persisted once, narrow
 (label and vector only), for all iterations; iterative tree fits checkpoint
 their state to the shared folder so a lost executor does not replay the
@@ -82,7 +82,7 @@ def training_frame(prepared: DataFrame, label: str = "churned", partitions: int
     return narrow.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-#: From so many rows on, trees are grown on binned inputs: MLlib's learners take as long for fewer, and longer for more.
+#: From so many rows on, trees are grown on binned inputs; on fewer, the passes cost more than they save.
 MANY_ROWS = 1_000_000
 
 
